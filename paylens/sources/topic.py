@@ -49,11 +49,25 @@ def read_topic(
     )
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream captured topic messages from Parquet files with Kafka's columns."""
+    """Stream captured topic messages from Parquet files with Kafka's columns.
+
+    ``path`` is a folder of files (new files are picked up as they land) or a
+    single file. A file stream source only accepts folders and patterns, so a
+    single file is given as a pattern matching exactly that name.
+    """
     reader = spark.readStream.schema(schema.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
