@@ -95,19 +95,34 @@ _TS = (
 _ACCOUNT = (
     "(CASE WHEN regexp_full_match(trim(f6), '[+-]?\\d+') THEN TRY_CAST(trim(f6) AS BIGINT) END)"
 )
-_TYPED = (
-    _DATA
-    + f", ty AS (SELECT line_id, file_name, line_no, line, f0, {_TS} AS ts, {_num('f2')} AS amount, "
-    f"{_ACCOUNT} AS account, {_num('f8')} AS latitude, {_num('f9')} AS longitude, "
-    + ", ".join(
-        f"nullif(upper(regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '') AS {c}"
-        for f, c in (("f4", "customer"), ("f10", "description"), ("f3", "card_type"), ("f5", "city"))
-    )
-    + " FROM dl), "
-    "va AS (SELECT *, (ts IS NOT NULL AND amount IS NOT NULL AND account IS NOT NULL "
-    "AND latitude IS NOT NULL AND longitude IS NOT NULL) AS valid FROM ty) "
+_TEXT = ", ".join(
+    f"nullif(upper(regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '') AS {c}"
+    for f, c in (("f4", "customer"), ("f10", "description"), ("f3", "card_type"), ("f5", "city"))
+)
+_CATEGORY_SQL = (
+    "CASE WHEN description IN ('CAR INSURACE', 'HOME INSURANCE', 'LIFE INSURANCE') THEN 'SEGUROS' "
+    "WHEN description IN ('CINEMA', 'RESTAURANT', 'SHOPPING MALL', 'SPORTS') THEN 'OCIO' "
+    "WHEN description IN ('LEASING', 'RENT') THEN 'ARRENDAMIENTO' ELSE 'NNN' END"
 )
 
+
+def typed_fields_sql(source: str, keep: str) -> str:
+    """CTEs ``ty`` and ``va``: typed, normalised fields and validity of a relation with f0..f10."""
+    return (
+        f"ty AS (SELECT {keep}, f0, {_TS} AS ts, {_num('f2')} AS amount, {_ACCOUNT} AS account, "
+        f"{_num('f8')} AS latitude, {_num('f9')} AS longitude, {_TEXT} FROM {source}), "
+        f"va AS (SELECT *, {_CATEGORY_SQL} AS category, (ts IS NOT NULL AND amount IS NOT NULL "
+        "AND account IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL) AS valid FROM ty) "
+    )
+
+
+def split_fields_sql(source: str) -> str:
+    """SELECT of a relation's columns plus f0..f10 split from its ``line`` column."""
+    return f"SELECT *, {_FIELDS} FROM (SELECT *, {_FIELD_LIST} AS fs FROM {source})"
+
+
+_TYPED = _DATA + ", " + typed_fields_sql("dl", "line_id, file_name, line_no, line")
+
 SPLIT_CSV_FIELDS_SQL = (
     f"WITH nb AS ({_NON_BLANK}), sp AS ({_SPLIT}) "
     "SELECT line_id, file_name, line_no, " + ", ".join(f"f{i}" for i in range(11)) + " FROM sp"
@@ -124,9 +139,7 @@ BATCH_TRANSACTIONS_SQL = (
     + ", tx AS (SELECT row_number() OVER (ORDER BY ts NULLS FIRST, customer NULLS FIRST, "
     "amount NULLS FIRST, description NULLS FIRST, card_type NULLS FIRST, account NULLS FIRST, "
     "latitude NULLS FIRST, longitude NULLS FIRST, city NULLS FIRST) AS transaction_id, ts, customer, amount, "
-    "description, CASE WHEN description IN ('CAR INSURACE', 'HOME INSURANCE', 'LIFE INSURANCE') THEN 'SEGUROS' "
-    "WHEN description IN ('CINEMA', 'RESTAURANT', 'SHOPPING MALL', 'SPORTS') THEN 'OCIO' "
-    "WHEN description IN ('LEASING', 'RENT') THEN 'ARRENDAMIENTO' ELSE 'NNN' END AS category, card_type, account, "
+    "description, category, card_type, account, "
     "struct_pack(latitude := latitude, longitude := longitude, city := city, country := 'N/A') AS location "
     "FROM va WHERE valid) "
 )

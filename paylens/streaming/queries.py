@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import metrics
+from paylens.plans.lines import split_fields_sql, typed_fields_sql
 from paylens.session import scratch_folder
 from paylens.sources.tables import messages_path
 from paylens.sources.topic import read_topic_files
@@ -188,3 +189,61 @@ def stream_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = _drain(spark, tables_dir, ids, "transaction-ids")
     return out.select("partition", "offset", "transaction_id")
+
+
+# --- The stream results stated in SQL over a ``txn_messages`` view, to check the job. ---
+# Windows are independent of how micro-batches fall, so the union over windows is
+# a plain grouping of all valid messages by their window.
+
+_MESSAGE_TX = (
+    "WITH m AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", decode(value) AS line FROM txn_messages), "
+    f"sp AS ({split_fields_sql('m')}), "
+    + typed_fields_sql("sp", 'topic, "partition", "offset", "timestamp", line')
+    + ", tx AS (SELECT make_timestamp(CAST(floor(epoch_us(\"timestamp\") / 5000000) * 5000000 AS BIGINT)) "
+    "AS window_start, (CAST(\"partition\" AS BIGINT) << 48) + \"offset\" AS transaction_id, ts, customer, amount, "
+    "description, category, card_type, account, "
+    "struct_pack(latitude := latitude, longitude := longitude, city := city, country := 'N/A') AS location, city "
+    "FROM va WHERE valid AND line IS NOT NULL) "
+)
+_TOTAL = "CAST(sum(CAST(amount AS DECIMAL(28, 6))) AS DOUBLE)"
+
+READ_TOPIC_MESSAGES_SQL = (
+    'SELECT topic, "partition", "offset", "timestamp", decode(value) AS value_text FROM txn_messages'
+)
+STREAM_TRANSACTION_IDS_SQL = (
+    'SELECT "partition", "offset", (CAST("partition" AS BIGINT) << 48) + "offset" AS transaction_id FROM txn_messages'
+)
+STREAM_JOB_SQL = (
+    _MESSAGE_TX + "SELECT window_start, transaction_id, ts, customer, amount, description, category, card_type, "
+    "account, location FROM tx"
+)
+STREAM_TRANSACTIONS_BY_CITY_SQL = (
+    _MESSAGE_TX + "SELECT window_start, city, count(*) AS transactions FROM tx GROUP BY window_start, city"
+)
+STREAM_LARGE_PAYMENTS_BY_CUSTOMER_SQL = (
+    _MESSAGE_TX + "SELECT window_start, customer, count(*) AS large_payments FROM tx WHERE amount > 500 "
+    "GROUP BY window_start, customer"
+)
+STREAM_CUSTOMER_ACTIVITY_BY_CITY_SQL = (
+    _MESSAGE_TX + "SELECT window_start, city, customer, count(*) AS transactions FROM tx "
+    "GROUP BY window_start, city, customer"
+)
+STREAM_LEISURE_TRANSACTIONS_SQL = (
+    _MESSAGE_TX + "SELECT window_start, transaction_id, ts, customer, amount, description, category, card_type, "
+    "account, location FROM tx WHERE category = 'OCIO'"
+)
+STREAM_TOP_CUSTOMERS_SQL = (
+    _MESSAGE_TX + f"SELECT window_start, {_TOTAL} AS total_spent, customer FROM tx GROUP BY window_start, customer "
+    "ORDER BY window_start, total_spent DESC, customer ASC NULLS FIRST"
+)
+STREAM_CARD_SPEND_BY_CITY_SQL = (
+    _MESSAGE_TX + f"SELECT window_start, city, card_type, {_TOTAL} AS total_spent FROM tx "
+    "GROUP BY window_start, city, card_type"
+)
+STREAM_PERIOD_HISTORY_BY_CUSTOMER_SQL = (
+    _MESSAGE_TX + "SELECT window_start, customer, list(struct_pack(transaction_id := transaction_id, ts := ts, "
+    "amount := amount, description := description, category := category, card_type := card_type, "
+    "account := account, city := city) ORDER BY transaction_id, ts) AS transactions FROM tx "
+    "WHERE ts > TIMESTAMP '2009-01-01 00:00:00' AND ts < TIMESTAMP '2009-01-30 00:00:00' "
+    "GROUP BY window_start, customer"
+)

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from paylens.plans import batch, lines, payments
+from paylens.streaming import queries as stream
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,6 +48,16 @@ CASES = [
     (batch.batch_card_spend_by_city, batch.BATCH_CARD_SPEND_BY_CITY_SQL),
     (batch.batch_customers, batch.BATCH_CUSTOMERS_SQL),
     (batch.batch_accounts, batch.BATCH_ACCOUNTS_SQL),
+    (stream.read_topic_messages, stream.READ_TOPIC_MESSAGES_SQL),
+    (stream.stream_transaction_ids, stream.STREAM_TRANSACTION_IDS_SQL),
+    (stream.stream_job, stream.STREAM_JOB_SQL),
+    (stream.stream_transactions_by_city, stream.STREAM_TRANSACTIONS_BY_CITY_SQL),
+    (stream.stream_large_payments_by_customer, stream.STREAM_LARGE_PAYMENTS_BY_CUSTOMER_SQL),
+    (stream.stream_customer_activity_by_city, stream.STREAM_CUSTOMER_ACTIVITY_BY_CITY_SQL),
+    (stream.stream_leisure_transactions, stream.STREAM_LEISURE_TRANSACTIONS_SQL),
+    (stream.stream_top_customers, stream.STREAM_TOP_CUSTOMERS_SQL),
+    (stream.stream_card_spend_by_city, stream.STREAM_CARD_SPEND_BY_CITY_SQL),
+    (stream.stream_period_history_by_customer, stream.STREAM_PERIOD_HISTORY_BY_CUSTOMER_SQL),
 ]
 
 
