@@ -121,6 +121,7 @@ def _metric_query(name: str):
         layout = run_to_end(spark, tables_dir, metric_names=[name])
         return _read(spark, layout.metric(name), OUTPUT_DDL[name])
 
+    run.__name__ = f"stream_{name}"
     return run
 
 
