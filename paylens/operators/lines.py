@@ -34,18 +34,47 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return kept.join(headers, on=["file_name", "line"], how="left_anti")
 
 
+def evaluate_once(df: DataFrame, keep: tuple[str, ...], values: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` plus ``values``, computing each value exactly once per row.
+
+    A later filter on a projected column is pushed below the projection by the
+    optimizer, which copies the column's whole expression into the filter; for
+    CSV splitting and pattern parsing that would repeat the work for every
+    reference. The values are therefore produced by a one-row generator, whose
+    output no filter can be pushed through.
+    """
+    packed = F.array(F.struct(*[col.alias(name) for name, col in values.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def csv_fields(line: Column | str) -> Column:
     """Struct of the first eleven CSV fields of a line as text (missing ones null)."""
     c = F.col(line) if isinstance(line, str) else line
     return F.from_csv(c, schema.RAW_DDL, CSV_OPTIONS)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan with fewer partitions than the default parallelism.
+
+    CSV splitting and pattern parsing cost far more than reading, and a small
+    input (one Parquet row group, one file) arrives as a single partition, so
+    one core would do all the work. Scans that already have enough partitions
+    are left alone: no shuffle is added for large inputs.
+
+    Call it on the scan itself: counting the partitions of a plan with a
+    shuffle would start that shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def split_csv_fields(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no")) -> DataFrame:
     """Add the eleven positional fields f0..f10; an empty field, quoted or not, is null."""
-    parsed = lines.select(*keep, csv_fields("line").alias("_f"))
-    return parsed.select(
-        *keep, *[F.nullif(F.col(f"_f.{name}"), F.lit("")).alias(name) for name in schema.RAW_FIELDS]
-    )
+    fields = csv_fields("line")
+    values = {name: F.nullif(fields.getField(name), F.lit("")) for name in schema.RAW_FIELDS}
+    return evaluate_once(lines, keep, values)
 
 
 def parse_fields(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,22 +83,20 @@ def parse_fields(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``valid`` is true when time, amount, account and both coordinates parse;
     ``reason`` names the fields that failed (null for valid rows).
     """
-    ts = parse_time(F.col(schema.TIME_FIELD))
-    amount = parse_decimal(F.col(schema.AMOUNT_FIELD))
-    account = parse_account(F.col(schema.ACCOUNT_FIELD))
-    latitude = parse_decimal(F.col(schema.LATITUDE_FIELD))
-    longitude = parse_decimal(F.col(schema.LONGITUDE_FIELD))
-    typed = fields.select(
-        *keep,
-        ts.alias("ts"),
-        normalize_text(schema.CUSTOMER_FIELD).alias("customer"),
-        amount.alias("amount"),
-        normalize_text(schema.DESCRIPTION_FIELD).alias("description"),
-        normalize_text(schema.CARD_FIELD).alias("card_type"),
-        account.alias("account"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        normalize_text(schema.CITY_FIELD).alias("city"),
+    typed = evaluate_once(
+        fields,
+        keep,
+        {
+            "ts": parse_time(F.col(schema.TIME_FIELD)),
+            "customer": normalize_text(schema.CUSTOMER_FIELD),
+            "amount": parse_decimal(F.col(schema.AMOUNT_FIELD)),
+            "description": normalize_text(schema.DESCRIPTION_FIELD),
+            "card_type": normalize_text(schema.CARD_FIELD),
+            "account": parse_account(F.col(schema.ACCOUNT_FIELD)),
+            "latitude": parse_decimal(F.col(schema.LATITUDE_FIELD)),
+            "longitude": parse_decimal(F.col(schema.LONGITUDE_FIELD)),
+            "city": normalize_text(schema.CITY_FIELD),
+        },
     )
     checks = [
         ("time", "ts"),
@@ -111,7 +138,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Keeps line_id, file_name, line_no and line so invalid lines can be set aside
     with their origin.
     """
-    data = drop_header_lines(lines)
+    data = drop_header_lines(spread(lines, "line_id"))
     keep = ("line_id", "file_name", "line_no", "line")
     fields = split_csv_fields(data, keep=keep)
     return parse_fields(fields, keep=keep)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from paylens import schema
 from paylens.functions.numbers import parse_account, parse_decimal
 from paylens.functions.times import parse_time
-from paylens.operators.lines import drop_header_lines, is_blank, parse_lines, quarantine_lines, split_csv_fields
+from paylens.operators.lines import (
+    drop_header_lines,
+    is_blank,
+    parse_lines,
+    quarantine_lines,
+    split_csv_fields,
+    spread,
+)
 from paylens.sources.tables import read_lines
 
 
@@ -17,22 +24,26 @@ def drop_header_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_header_lines(read_lines(spark, tables_dir)).select("line_id", "file_name", "line_no", "line")
 
 
+def _spread_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_lines(spark, tables_dir), "line_id")
+
+
 def split_csv_fields_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first eleven CSV fields of every non-blank line, headers included."""
-    lines = read_lines(spark, tables_dir)
+    lines = _spread_lines(spark, tables_dir)
     kept = lines.where(F.col("line").isNotNull() & ~is_blank(F.col("line")))
     return split_csv_fields(kept)
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field 0 of every data line and the minute timestamp it leniently parses to."""
-    fields = split_csv_fields(drop_header_lines(read_lines(spark, tables_dir)), keep=("line_id",))
+    fields = split_csv_fields(drop_header_lines(_spread_lines(spark, tables_dir)), keep=("line_id",))
     return fields.select("line_id", F.col(schema.TIME_FIELD).alias("raw_time"), parse_time(schema.TIME_FIELD).alias("ts"))
 
 
 def validate_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, account and coordinates of every data line as numbers, and its validity."""
-    fields = split_csv_fields(drop_header_lines(read_lines(spark, tables_dir)), keep=("line_id",))
+    fields = split_csv_fields(drop_header_lines(_spread_lines(spark, tables_dir)), keep=("line_id",))
     typed = fields.select(
         "line_id",
         parse_decimal(schema.AMOUNT_FIELD).alias("amount"),

@@ -21,11 +21,15 @@ def read_topic(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one Kafka topic; read positions are kept by the query checkpoint.
 
-    The broker timestamp becomes a zone-less UTC wall-clock time, so windows do
-    not shift with the session time zone.
+    ``max_offsets_per_trigger`` bounds a micro-batch (and so the largest
+    per-window list), ``min_partitions`` splits busy topic partitions over more
+    tasks so parsing is not limited to one core per topic partition. The
+    broker timestamp becomes a zone-less UTC wall-clock time, so windows do not
+    shift with the session time zone.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -35,6 +39,8 @@ def read_topic(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     raw = reader.load()
     return raw.select(
         "key",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.lines import csv_fields, parse_fields
+from paylens.operators.lines import csv_fields, evaluate_once, parse_fields
 from paylens import schema
 
 WINDOW_SECONDS = 5
@@ -46,23 +46,16 @@ def parse_messages(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
     normalised, validated and categorised exactly like a line of an export
     file. Null values and the header text are invalid.
     """
-    decoded = decode_messages(messages)
-    fields = decoded.select(
+    decoded = decode_messages(messages).select(
         "*",
         window_start(F.col("timestamp"), seconds).alias("window_start"),
         message_transaction_id().alias("transaction_id"),
-        csv_fields("value_text").alias("_f"),
-    ).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "value_text",
-        "window_start",
-        "transaction_id",
-        *[F.nullif(F.col(f"_f.{n}"), F.lit("")).alias(n) for n in schema.RAW_FIELDS],
     )
     keep = ("topic", "partition", "offset", "timestamp", "value_text", "window_start", "transaction_id")
-    parsed = parse_fields(fields, keep=keep)
+    fields = csv_fields("value_text")
+    split = evaluate_once(
+        decoded, keep, {n: F.nullif(fields.getField(n), F.lit("")) for n in schema.RAW_FIELDS}
+    )
+    parsed = parse_fields(split, keep=keep)
     reason = F.when(F.col("value_text").isNull(), F.lit("null value")).otherwise(F.col("reason"))
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
