@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# ISO-8601 local date-time, with a fraction only when the time has one.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def json_value(*columns: str) -> Column:
     """A JSON object of the named columns (timestamps as ISO-8601 text, nulls omitted)."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})
 
 
 def tuple_text(col: Column) -> Column:

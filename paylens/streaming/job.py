@@ -13,14 +13,15 @@ watermark keeps state forever. Instead each micro-batch:
    folders, one sub-folder per batch (replaced on replay);
 3. recomputes every metric for the windows this batch touched, reading only
    those windows from the store (hour folders are pruned, Parquet min/max
-   statistics skip files of other windows), and writes the results of those
-   windows into the batch's own folder of each output.
+   statistics skip files of other windows), and writes all seven metrics of
+   those windows, with their messages, into the batch's own results folder
+   in a single job.
 
 The current result of a window is the one written by the latest batch that
 touched it (:func:`current`), so a late message or a replayed batch replaces a
 window's results and never adds to them, and a restart resumes from the
 query checkpoint. Each batch writes a handful of files per output however
-many windows it covers.
+many windows it covers, and a micro-batch runs a fixed, small number of jobs.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paylens.functions.messages import json_value, tuple_of, tuple_text
+from paylens.functions.messages import JSON_TIMESTAMP_FORMAT, json_value, tuple_of, tuple_text
 from paylens.operators import metrics
-from paylens.operators.lines import to_typed_record
+from paylens.operators.lines import spread, to_typed_record
 from paylens.streaming.parse import WINDOW_SECONDS, parse_messages, window_id
 
 BY = ("window_start",)
@@ -95,6 +96,45 @@ def encode_messages(name: str, result: DataFrame, message_format: str = "json")
     return result.select("window_start", topic.alias("topic"), value.alias("value"))
 
 
+def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: str = "json") -> DataFrame:
+    """All requested metrics of the given windows as one frame, one row per metric row.
+
+    Columns: metric, window_start, payload (the row as JSON, for reading the
+    typed result back), topic and value (the message to publish; null for a
+    metric without a rendering in ``message_format``). The seven aggregations
+    share one scan of ``tx`` and are written by a single job.
+    """
+    parts = []
+    for name in metric_names:
+        result = window_metric(name, tx)
+        payload = json_value(*result.columns)
+        if message_format == "json":
+            value = payload
+        elif message_format == "tuple" and name in TUPLE_METRICS:
+            value = _tuple_value(name)
+        elif message_format == "tuple":
+            value = F.lit(None).cast("string")
+        else:
+            raise ValueError("message_format must be 'json' or 'tuple'")
+        parts.append(
+            result.select(
+                F.lit(name).alias("metric"),
+                "window_start",
+                payload.alias("payload"),
+                F.lit(TOPICS[name]).alias("topic"),
+                value.alias("value"),
+            )
+        )
+    if not parts:
+        return tx.sparkSession.createDataFrame(
+            [], "metric string, window_start timestamp_ntz, payload string, topic string, value string"
+        )
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined
+
+
 def _tuple_value(name: str):
     c = F.col
     if name == "transactions_by_city":
@@ -127,6 +167,30 @@ def _hour(window_col: str = "window_start"):
     return F.floor(window_id(F.col(window_col)) / F.lit(HOUR_SECONDS))
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_results(spark: SparkSession, layout: StreamLayout, metric: str, ddl: str) -> DataFrame:
+    """The typed rows of one metric, each window as written by its latest batch."""
+    if not _path_exists(spark, layout.results):
+        return spark.createDataFrame([], ddl)
+    rows = current(spark.read.parquet(layout.results).where(F.col("metric") == metric))
+    typed = F.from_json("payload", ddl, {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})
+    return rows.select(typed.alias("_r")).select("_r.*")
+
+
+def read_messages(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """(window_start, topic, value) of every published message, latest batch per window."""
+    ddl = "window_start timestamp_ntz, topic string, value string"
+    if not _path_exists(spark, layout.results):
+        return spark.createDataFrame([], ddl)
+    rows = current(spark.read.parquet(layout.results).where(F.col("value").isNotNull()), ("topic", "window_start"))
+    return rows.select("window_start", "topic", "value")
+
+
 def current(output: DataFrame, key: Sequence[str] = ("window_start",)) -> DataFrame:
     """Rows of each window as written by the latest batch that touched it.
 
@@ -156,11 +220,9 @@ class StreamLayout:
         return f"{self.root}/quarantine"
 
     @property
-    def topics(self) -> str:
-        return f"{self.root}/topics"
-
-    def metric(self, name: str) -> str:
-        return f"{self.root}/metrics/{name}"
+    def results(self) -> str:
+        """Every metric row of every window with its message, one folder per hour and batch."""
+        return f"{self.root}/results"
 
 
 @dataclass
@@ -173,16 +235,22 @@ class WindowBatchWriter:
     publish: Callable[[DataFrame], None] | None = None
     preview_rows: int = 0
 
+    window_seconds: int = WINDOW_SECONDS
+
+    def _exists(self, spark: SparkSession, hour: int) -> bool:
+        return _path_exists(spark, f"{self.layout.transactions}/hour={hour}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Process one micro-batch of raw topic messages (Kafka's columns)."""
         spark = batch.sparkSession
-        parsed = batch.withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_messages(spread(batch, "partition", "offset"), self.window_seconds)
+        parsed = parsed.withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(spark, parsed)
+            self._process(spark, parsed, batch_id)
         finally:
             parsed.unpersist()
 
-    def _process(self, spark: SparkSession, parsed: DataFrame) -> None:
-        batch_id = parsed.select("batch_id").first()
+    def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         invalid = parsed.where(~F.col("valid")).select(
             "topic", "partition", "offset", "timestamp", "value_text", "reason", "batch_id"
         )
@@ -191,38 +259,35 @@ class WindowBatchWriter:
         tx = to_typed_record(parsed.where(F.col("valid")), keep=("window_start", "transaction_id", "batch_id"))
         tx = tx.withColumn("window_id", window_id(F.col("window_start"))).withColumn("hour", _hour())
         span = tx.agg(F.min("window_id").alias("lo"), F.max("window_id").alias("hi")).first()
-        if batch_id is None or span is None or span["lo"] is None:
+        if span is None or span["lo"] is None:
             return
         _overwrite(tx, self.layout.transactions, "hour", "batch_id")
 
         touched = tx.select("window_id").distinct()
-        store = spark.read.parquet(self.layout.transactions)
         lo, hi = span["lo"], span["hi"]
-        # Literal bounds prune hour folders and files; the semi-join keeps touched windows only.
+        hours = range(lo // HOUR_SECONDS, hi // HOUR_SECONDS + 1)
+        # Only the hour folders of this batch are listed; min/max statistics skip
+        # files of other windows, and the semi-join keeps touched windows only.
+        store = spark.read.option("basePath", self.layout.transactions).parquet(
+            *[f"{self.layout.transactions}/hour={h}" for h in hours if self._exists(spark, h)]
+        )
         window_tx = (
-            store.where(
-                F.col("hour").between(lo // HOUR_SECONDS, hi // HOUR_SECONDS) & F.col("window_id").between(lo, hi)
-            )
+            store.where(F.col("window_id").between(lo, hi))
             .join(F.broadcast(touched), "window_id", "left_semi")
             .select(*STREAM_COLUMNS)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        stamp = F.lit(batch_id[0])
+        stamp = F.lit(batch_id)
         try:
-            for name in self.metric_names:
-                result = window_metric(name, window_tx)
-                if name == "top_customers":
-                    result = result.repartition("window_start").sortWithinPartitions(*metrics.spend_order(BY))
-                stamped = result.withColumn("hour", _hour()).withColumn("batch_id", stamp)
-                _overwrite(stamped, self.layout.metric(name), "hour", "batch_id")
-                if self.message_format == "tuple" and name not in TUPLE_METRICS:
-                    continue
-                messages = encode_messages(name, result, self.message_format)
-                if self.publish is not None:
-                    self.publish(messages)
-                else:
-                    stamped = messages.withColumn("hour", _hour()).withColumn("batch_id", stamp)
-                    _overwrite(stamped, self.layout.topics, "topic", "hour", "batch_id")
+            results = window_results(window_tx, self.metric_names, self.message_format)
+            stamped = results.withColumn("hour", _hour()).withColumn("batch_id", stamp)
+            _overwrite(stamped, self.layout.results, "hour", "batch_id")
+            if self.publish is not None:
+                folders = [f"{self.layout.results}/hour={h}/batch_id={batch_id}" for h in hours]
+                written = spark.read.parquet(*[f for f in folders if _path_exists(spark, f)]).where(
+                    F.col("value").isNotNull()
+                )
+                self.publish(written.select("window_start", "topic", "value"))
             if self.preview_rows:
                 first = Window.partitionBy("window_start").orderBy("transaction_id")
                 shown = window_tx.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= self.preview_rows)
@@ -249,20 +314,20 @@ def run_stream(
     positions and batch progress are kept in ``checkpoint_location``.
     ``publish`` sends each window's (topic, value) messages, for example
     ``lambda m: sources.write_topic(m, servers)``; without it messages are
-    kept as files under ``<output_dir>/topics``. The default trigger fires
+    kept with the results under ``<output_dir>/results`` (``read_messages``). The default trigger fires
     every 5 seconds.
     """
-    parsed = parse_messages(messages, window_seconds)
     writer = WindowBatchWriter(
         StreamLayout(output_dir.rstrip("/")),
         metric_names=tuple(metric_names),
         message_format=message_format,
         publish=publish,
         preview_rows=preview_rows,
+        window_seconds=window_seconds,
     )
     trig = trigger or {"processingTime": f"{window_seconds} seconds"}
     return (
-        parsed.writeStream.foreachBatch(writer)
+        messages.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint_location)
         .trigger(**trig)
         .start()

@@ -41,7 +41,6 @@ OUTPUT_DDL = {
 _QUARANTINE_DDL = (
     "topic string, partition int, offset bigint, timestamp timestamp_ntz, value_text string, reason string"
 )
-_MESSAGES_DDL = "window_start timestamp_ntz, value string, topic string"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -119,7 +118,7 @@ def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFra
 def _metric_query(name: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         layout = run_to_end(spark, tables_dir, metric_names=[name])
-        return _read(spark, layout.metric(name), OUTPUT_DDL[name])
+        return job.read_results(spark, layout, name, OUTPUT_DDL[name])
 
     run.__name__ = f"stream_{name}"
     return run
@@ -142,24 +141,20 @@ stream_card_spend_by_city.__doc__ = "Per 5-second window: exact spend per (city,
 def stream_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second window: exact spend per customer, highest first within each window."""
     layout = run_to_end(spark, tables_dir, metric_names=["top_customers"])
-    result = _read(spark, layout.metric("top_customers"), OUTPUT_DDL["top_customers"])
+    result = job.read_results(spark, layout, "top_customers", OUTPUT_DDL["top_customers"])
     return result.orderBy(*metrics.spend_order(job.BY))
 
 
 def encode_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every per-window metric row of the seven metrics as one JSON message for its topic."""
     layout = run_to_end(spark, tables_dir, message_format="json")
-    return _read(spark, layout.topics, _MESSAGES_DDL, key=("topic", "window_start")).select(
-        "window_start", "topic", "value"
-    )
+    return job.read_messages(spark, layout)
 
 
 def encode_tuple_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of five per-window metrics as tuple-text messages for their topics."""
     layout = run_to_end(spark, tables_dir, metric_names=job.TUPLE_METRICS, message_format="tuple")
-    return _read(spark, layout.topics, _MESSAGES_DDL, key=("topic", "window_start")).select(
-        "window_start", "topic", "value"
-    )
+    return job.read_messages(spark, layout)
 
 
 def _drain(spark: SparkSession, tables_dir: str, project, purpose: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paylens import schema
 from paylens.sources.topic import read_topic_files
 from paylens.streaming import job
-from paylens.streaming.parse import parse_messages
+from paylens.streaming.queries import OUTPUT_DDL
 from tests.fixtures import GOLDEN_ROWS
 
 T0 = dt.datetime(2009, 1, 29, 23, 0, 0)
@@ -84,8 +84,7 @@ def run(spark, messages, tmp_path_factory):
 
 
 def _current(spark, run, name):
-    written = spark.read.parquet(job.StreamLayout(f"{run}/out").metric(name))
-    return job.current(written).drop("hour", "batch_id")
+    return job.read_results(spark, job.StreamLayout(f"{run}/out"), name, OUTPUT_DDL[name])
 
 
 def _w(seconds: int):
@@ -127,16 +126,14 @@ def test_quarantine_and_ids(spark, run):
 def test_replay_of_a_batch_replaces_its_output(spark, run, messages):
     layout = job.StreamLayout(f"{run}/out")
     writer = job.WindowBatchWriter(layout)
-    batch = parse_messages(spark.createDataFrame(messages[1], schema.MESSAGES))
-    writer(batch, 1)  # the same batch id again, as after a crash before the commit
+    writer(spark.createDataFrame(messages[1], schema.MESSAGES), 1)  # the same batch id again, as after a crash before the commit
     got = sorted(tuple(r) for r in _current(spark, run, "transactions_by_city").collect())
     assert (_w(5), "MADRID", 3) in got and len(got) == 4
     assert spark.read.parquet(layout.transactions).count() == 13
 
 
 def test_json_messages_decode_to_rows(spark, run):
-    topics = spark.read.parquet(job.StreamLayout(f"{run}/out").topics)
-    msgs = job.current(topics, ("topic", "window_start"))
+    msgs = job.read_messages(spark, job.StreamLayout(f"{run}/out"))
     city = msgs.where(F.col("topic") == "topicoTransaccionesCiudad")
     decoded = city.select(F.from_json("value", "city string, transactions long").alias("m")).select("m.*")
     assert sorted(tuple(r) for r in decoded.collect()) == [("LYON", 3), ("MADRID", 3), ("MADRID", 3), ("PORTO", 4)]
@@ -154,6 +151,6 @@ def test_restart_resumes_from_checkpoint(spark, messages, tmp_path):
     second = job.run_stream(read_topic_files(spark, source, 1), out, ck, metric_names=["transactions_by_city"],
                             trigger={"availableNow": True})
     second.awaitTermination()
-    written = job.current(spark.read.parquet(f"{out}/metrics/transactions_by_city")).drop("hour", "batch_id")
+    written = job.read_results(spark, job.StreamLayout(out), "transactions_by_city", OUTPUT_DDL["transactions_by_city"])
     got = sorted(tuple(r) for r in written.collect())
     assert got == [(_w(0), "LYON", 3), (_w(0), "MADRID", 3), (_w(5), "MADRID", 3), (_w(5), "PORTO", 4)]
