@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paylens.functions.categories import categorize
 from paylens.functions.location import nest_location
-from paylens.functions.numbers import finite_or_null
 from paylens.functions.text import normalize_text
 
 TEXT_COLUMNS = ("customer", "city", "card_type", "description")
@@ -19,8 +18,13 @@ def normalize_payments(payments: DataFrame) -> DataFrame:
 
 
 def valid_payments(payments: DataFrame) -> DataFrame:
-    """Rows whose amount is present and finite; repeated deliveries are kept."""
-    return payments.where(finite_or_null(F.col("amount")).isNotNull())
+    """Rows whose amount is present and finite; repeated deliveries are kept.
+
+    Written as a plain conjunction so ``amount IS NOT NULL`` and later range
+    predicates on the amount reach the Parquet scan.
+    """
+    amount = F.col("amount")
+    return payments.where(amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))))
 
 
 def payment_transactions(payments: DataFrame, valid_only: bool = True) -> DataFrame:

@@ -154,3 +154,20 @@ def test_restart_resumes_from_checkpoint(spark, messages, tmp_path):
     written = job.read_results(spark, job.StreamLayout(out), "transactions_by_city", OUTPUT_DDL["transactions_by_city"])
     got = sorted(tuple(r) for r in written.collect())
     assert got == [(_w(0), "LYON", 3), (_w(0), "MADRID", 3), (_w(5), "MADRID", 3), (_w(5), "PORTO", 4)]
+
+
+def test_tuple_messages(spark, messages, tmp_path):
+    source = str(tmp_path / "topic")
+    os.makedirs(source)
+    _write_batches(spark, source, messages)
+    out = str(tmp_path / "out")
+    query = job.run_stream(read_topic_files(spark, source, 1), out, str(tmp_path / "ck"),
+                           metric_names=job.TUPLE_METRICS, message_format="tuple", trigger={"availableNow": True})
+    query.awaitTermination()
+    got = {(r.topic, r.value) for r in job.read_messages(spark, job.StreamLayout(out)).collect()}
+    assert ("topicoTransaccionesCiudad", "(MADRID,3)") in got
+    assert ("topicoClientesSupQuini", "(ANA,4)") in got
+    assert ("topicoClienteCiudad", "((LYON,BO),2)") in got
+    assert ("topicoMejoresClientes", "(4350.5,ANA)") in got
+    assert ("topicoTarjetasCiudad", "((MADRID,VISA),3600.0)") in got
+    assert not any(t in ("topicoTransaccionesOcio", "topicoTransaccionesUltimoMes") for t, _ in got)
