@@ -37,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paylens.functions.messages import JSON_TIMESTAMP_FORMAT, json_value, tuple_of, tuple_text
 from paylens.operators import metrics
 from paylens.operators.lines import spread, to_typed_record
+from paylens.sources.console import preview
 from paylens.streaming.parse import WINDOW_SECONDS, parse_messages, window_id
 
 BY = ("window_start",)
@@ -291,7 +292,8 @@ class WindowBatchWriter:
             if self.preview_rows:
                 first = Window.partitionBy("window_start").orderBy("transaction_id")
                 shown = window_tx.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= self.preview_rows)
-                shown.drop("_n").orderBy("window_start", "transaction_id").show(self.preview_rows, truncate=False)
+                windows = (hi - lo) // self.window_seconds + 1
+                preview(shown.drop("_n").orderBy("window_start", "transaction_id"), self.preview_rows * windows)
         finally:
             window_tx.unpersist()
 
