@@ -23,7 +23,7 @@ from paylens.operators.numbering import number_rows
 from paylens.plans.lines import BATCH_TRANSACTIONS_SQL as _TX
 from paylens.session import scratch_folder
 from paylens.sources.avro import read_avro, write_avro
-from paylens.sources.console import preview
+from paylens.sources.console import preview as show_preview
 from paylens.sources.tables import read_lines
 
 # Output folder of each batch metric under the job's output folder.
@@ -151,7 +151,7 @@ def run_batch(
         if preview:
             # Ranked output is previewed as a top-k; the others from what was just written.
             shown = result.limit(PREVIEW_ROWS) if name == "top_customers" else read_avro(spark, path)
-            preview(shown, PREVIEW_ROWS)
+            show_preview(shown, PREVIEW_ROWS)
     parsed.unpersist()
     return BatchOutputs(tx, customers, accounts, quarantine, results, out)
 

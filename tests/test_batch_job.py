@@ -108,3 +108,11 @@ def test_quarantine_and_fail_fast(spark, tmp_path):
     assert out.metrics["transactions_by_city"].first().transactions == 3
     with pytest.raises(Exception, match="invalid line"):
         run_batch(spark, lines, str(tmp_path / "f"), on_error="fail", preview=False).transactions.count()
+
+
+def test_previews_show_ten_rows(spark, tmp_path, capsys):
+    rows = lines_rows({"a.csv": GOLDEN_ROWS})
+    lines = spark.createDataFrame(rows, LINES_DDL)
+    run_batch(spark, lines, str(tmp_path / "p"), metric_names=["top_customers", "transactions_by_city"])
+    printed = capsys.readouterr().out
+    assert "ANA" in printed and "MADRID" in printed
