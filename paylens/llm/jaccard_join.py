@@ -38,7 +38,7 @@ BLOCK = 2048
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
 _RETRIES = 4
 # Pairs that each set may propose in a tile at first; eight times as many in each further round.
-NEAREST = 16
+NEAREST = 4
 
 
 def ngram_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
