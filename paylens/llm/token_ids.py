@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 # A word of Latin letters, possibly followed by punctuation: it needs no normaliser and no splitting.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*\\-]*)")
 
@@ -49,7 +50,7 @@ _LETTERS = byte_letters()
 
 def to_letters(text: str) -> str:
     """The UTF-8 bytes of a text as byte letters."""
-    return text if text.isascii() and text.isalnum() else text.encode().decode("latin-1").translate(_LETTERS)
+    return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(_LETTERS)
 
 
 class _Remembered(dict):
@@ -72,7 +73,7 @@ class _Remembered(dict):
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class SpacelessEncoder:
@@ -82,15 +83,19 @@ class SpacelessEncoder:
         self.tokenizer = load(path)
         self.model = self.tokenizer.model
         self.known = _Remembered(self._word)
+        self.marks = lru_cache(maxsize=1000)(self._piece)
 
     def _word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            small = word.lower()
+            return self._piece(word.decode()) if small == word else self.known[small]
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain is None:
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         letters, marks = plain.groups()
         if marks or letters != letters.lower():
-            return self.known[letters.lower().encode()] + (self._piece(marks) if marks else b"")
+            return self.known[letters.lower().encode()] + (self.marks(marks) if marks else b"")
         return self._piece(letters)
 
     def _piece(self, piece: str) -> bytes:
@@ -112,9 +117,12 @@ class SpacedEncoder:
         self.model = self.tokenizer.model
         self.first = _Remembered(lambda word: self._word(word, ""))
         self.later = _Remembered(lambda word: self._word(word, " "))
+        self.marks = lru_cache(maxsize=1000)(self._piece)
         self.line_feed = _packed(self.tokenizer.encode("\n", add_special_tokens=False).ids)
 
     def _word(self, word: bytes, space: str) -> bytes:
+        if word.isalpha():
+            return self._piece(space + word.decode())
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain is None:
@@ -123,11 +131,12 @@ class SpacedEncoder:
             return _packed(self.tokenizer.encode(space + text, add_special_tokens=False).ids)
         letters, marks = plain.groups()
         if marks:
-            return (self.later if space else self.first)[letters.encode()] + self._piece(marks)
+            return (self.later if space else self.first)[letters.encode()] + self.marks(marks)
         return self._piece(space + letters)
 
     def _piece(self, piece: str) -> bytes:
-        return _packed([token.id for token in self.model.tokenize(to_letters(piece))])
+        letters = "Ġ" + piece[1:] if piece[0] == " " and piece.isascii() else to_letters(piece)
+        return _packed([token.id for token in self.model.tokenize(letters)])
 
     def encode(self, text: bytes) -> bytes:
         if not text:
