@@ -5,8 +5,8 @@ Every function takes a transaction frame with the typed record's columns
 ``location.city`` ...). ``by`` names leading grouping columns such as
 ``window_start``, so a stream computes the same metric per window.
 
-Money is summed exactly as ``DECIMAL(28, 6)`` and rounded once to a double, so
-totals do not depend on row order or partitioning.
+Money is summed exactly and rounded once to a double, so totals do not depend
+on row order or partitioning (see :func:`exact_total`).
 """
 
 from __future__ import annotations
@@ -26,15 +26,31 @@ PERIOD_START = dt.datetime(2009, 1, 1)
 PERIOD_END = dt.datetime(2009, 1, 30)
 
 
-
 def _city() -> Column:
     return F.col("location.city")
 
 
 def exact_total(amount: Column | str = "amount") -> Column:
-    """Sum of money as an exact decimal, rounded once to the nearest double."""
+    """Exact sum of money, rounded once to the nearest double.
+
+    An amount counts as the decimal number that it prints as. Whole parts and
+    fractions (to 19 decimals) are summed apart, each in a type that billions
+    of the largest values cannot fill, so no sum can overflow. Amounts from
+    1e27 up, far beyond any money, are added as doubles.
+    """
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(c.cast("decimal(28,6)")).cast("double")
+    size = F.abs(c)
+    number = F.when(size < 1e17, c).cast("decimal(37,19)")
+    whole = F.coalesce(number.cast("decimal(28,0)"), F.when(size < 1e27, c).cast("decimal(28,0)"))
+    fraction = (number - number.cast("decimal(18,0)")).cast("decimal(20,19)")
+    units, parts = F.sum(whole), F.coalesce(F.sum(fraction), F.lit(0).cast("decimal(30,19)"))
+    # The finest decimal type that holds the whole part decides how the two are joined.
+    magnitude = F.abs(units.cast("double"))
+    exact = F.when(magnitude < 1e17, units.cast("decimal(37,19)") + parts.cast("decimal(37,19)")).cast("double")
+    large = F.when(magnitude < 1e30, units.cast("decimal(37,6)") + parts.cast("decimal(37,6)")).cast("double")
+    below = F.coalesce(exact, large, units.cast("double"))
+    beyond = F.sum(F.when(size >= 1e27, c))
+    return F.when(beyond.isNull(), below).otherwise(beyond + F.coalesce(below, F.lit(0.0)))
 
 
 def _ntz(value: dt.datetime) -> Column:

@@ -21,8 +21,8 @@ from paylens.operators import dimensions, metrics
 from paylens.operators.lines import parse_lines, quarantine_lines, to_typed_record
 from paylens.operators.numbering import number_rows
 from paylens.plans.lines import BATCH_TRANSACTIONS_SQL as _TX
-from paylens.session import scratch_folder
-from paylens.sources.avro import read_avro, write_avro
+from paylens.session import checkpoint_root, scratch_folder
+from paylens.sources.avro import write_avro
 from paylens.sources.console import preview as show_preview
 from paylens.sources.tables import read_lines
 
@@ -118,7 +118,9 @@ def run_batch(
     ``sources.read_lines`` or ``sources.read_export_files``. ``on_error`` is
     ``"quarantine"`` (invalid lines go to ``<output_dir>/quarantine``) or
     ``"fail"`` (the first invalid line stops the job). ``with_ids=False``
-    skips transaction numbering when no output needs the ids.
+    skips transaction numbering when no output needs the ids; the views, which
+    always show the ids, are then left as they are. The views are global too,
+    so that any session of the application can read them (``global_temp``).
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -128,31 +130,33 @@ def run_batch(
         message = F.concat(F.lit("invalid line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
         parsed = parsed.where(F.assert_true(F.col("valid"), message).isNull())
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = quarantine_lines(parsed)
-    if on_error == "quarantine":
-        write_avro(quarantine, f"{out}/{QUARANTINE_FOLDER}")
-
-    tx = batch_transactions(parsed, with_ids=with_ids)
-    if not with_ids:
-        tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
+    # What outlives the parsed lines is checkpointed: computed once, whoever reads it, and held by no executor.
+    checkpoint_root(spark)
+    try:
+        quarantine = quarantine_lines(parsed).checkpoint()
+        if on_error == "quarantine":
+            write_avro(quarantine, f"{out}/{QUARANTINE_FOLDER}")
+        tx = batch_transactions(parsed, with_ids=with_ids)
+        if not with_ids:
+            tx = tx.checkpoint()
+    finally:
+        parsed.unpersist()
     customers = dimensions.customers(tx)
     accounts = dimensions.accounts(tx)
-    if register_views:
-        customers.createOrReplaceTempView(CUSTOMERS_VIEW)
-        tx.createOrReplaceTempView(TRANSACTIONS_VIEW)
-        accounts.createOrReplaceTempView(ACCOUNTS_VIEW)
+    if register_views and with_ids:
+        for name, table in ((CUSTOMERS_VIEW, customers), (TRANSACTIONS_VIEW, tx), (ACCOUNTS_VIEW, accounts)):
+            table.createOrReplaceTempView(name)
+            table.createOrReplaceGlobalTempView(name)
+    if preview:
+        for table in (customers, accounts, tx):
+            show_preview(table, PREVIEW_ROWS)
 
     results: dict[str, DataFrame] = {}
     for name in metric_names:
-        result = _metric(name, tx, customers)
-        path = f"{out}/{METRIC_FOLDERS[name]}"
-        write_avro(result, path)
-        results[name] = result
+        results[name] = _metric(name, tx, customers).checkpoint()
+        write_avro(results[name], f"{out}/{METRIC_FOLDERS[name]}")
         if preview:
-            # Ranked output is previewed as a top-k; the others from what was just written.
-            shown = result.limit(PREVIEW_ROWS) if name == "top_customers" else read_avro(spark, path)
-            show_preview(shown, PREVIEW_ROWS)
-    parsed.unpersist()
+            show_preview(results[name], PREVIEW_ROWS)
     return BatchOutputs(tx, customers, accounts, quarantine, results, out)
 
 

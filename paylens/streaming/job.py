@@ -36,8 +36,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylens.functions.messages import JSON_TIMESTAMP_FORMAT, json_value, tuple_of, tuple_text
 from paylens.operators import metrics
-from paylens.operators.lines import spread, to_typed_record
-from paylens.sources.console import preview
+from paylens.operators.lines import to_typed_record
+from paylens.sources.console import print_rows
 from paylens.streaming.parse import WINDOW_SECONDS, parse_messages, window_id
 
 BY = ("window_start",)
@@ -62,6 +62,12 @@ TUPLE_METRICS = (
     "card_spend_by_city",
 )
 
+RESULT_DDL = (
+    "metric string, window_start timestamp_ntz, payload string, topic string, value string, place int"
+)
+# Columns that come from folder names when an output is read back.
+_FOLDERS = ", hour bigint, batch_id bigint"
+
 STREAM_COLUMNS = ["window_start", "transaction_id", "ts", "customer", "amount", "description", "category",
                   "card_type", "account", "location"]
 
@@ -101,20 +107,24 @@ def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: s
     """All requested metrics of the given windows as one frame, one row per metric row.
 
     Columns: metric, window_start, payload (the row as JSON, for reading the
-    typed result back), topic and value (the message to publish; null for a
-    metric without a rendering in ``message_format``). The seven aggregations
+    typed result back), topic, value (the message to publish; metrics of whole
+    records are sent as JSON in either format) and place (the order in which
+    ranked messages of a window are sent, else null). The seven aggregations
     share one scan of ``tx`` and are written by a single job.
     """
     parts = []
     for name in metric_names:
         result = window_metric(name, tx)
         payload = json_value(*result.columns)
+        place = F.lit(None).cast("int")
+        if name == "top_customers":
+            place = F.row_number().over(Window.partitionBy("window_start").orderBy(*metrics.spend_order()))
         if message_format == "json":
             value = payload
         elif message_format == "tuple" and name in TUPLE_METRICS:
             value = _tuple_value(name)
         elif message_format == "tuple":
-            value = F.lit(None).cast("string")
+            value = payload  # whole records have no tuple text
         else:
             raise ValueError("message_format must be 'json' or 'tuple'")
         parts.append(
@@ -124,12 +134,11 @@ def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: s
                 payload.alias("payload"),
                 F.lit(TOPICS[name]).alias("topic"),
                 value.alias("value"),
+                place.alias("place"),
             )
         )
     if not parts:
-        return tx.sparkSession.createDataFrame(
-            [], "metric string, window_start timestamp_ntz, payload string, topic string, value string"
-        )
+        return tx.sparkSession.createDataFrame([], RESULT_DDL)
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part)
@@ -168,7 +177,7 @@ def _hour(window_col: str = "window_start"):
     return F.floor(window_id(F.col(window_col)) / F.lit(HOUR_SECONDS))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
@@ -176,9 +185,9 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_results(spark: SparkSession, layout: StreamLayout, metric: str, ddl: str) -> DataFrame:
     """The typed rows of one metric, each window as written by its latest batch."""
-    if not _path_exists(spark, layout.results):
+    if not path_exists(spark, layout.results):
         return spark.createDataFrame([], ddl)
-    rows = current(spark.read.parquet(layout.results).where(F.col("metric") == metric))
+    rows = current(spark.read.schema(RESULT_DDL + _FOLDERS).parquet(layout.results).where(F.col("metric") == metric))
     typed = F.from_json("payload", ddl, {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})
     return rows.select(typed.alias("_r")).select("_r.*")
 
@@ -186,9 +195,9 @@ def read_results(spark: SparkSession, layout: StreamLayout, metric: str, ddl: st
 def read_messages(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """(window_start, topic, value) of every published message, latest batch per window."""
     ddl = "window_start timestamp_ntz, topic string, value string"
-    if not _path_exists(spark, layout.results):
+    if not path_exists(spark, layout.results):
         return spark.createDataFrame([], ddl)
-    rows = current(spark.read.parquet(layout.results).where(F.col("value").isNotNull()), ("topic", "window_start"))
+    rows = current(spark.read.schema(RESULT_DDL + _FOLDERS).parquet(layout.results).where(F.col("value").isNotNull()), ("topic", "window_start"))
     return rows.select("window_start", "topic", "value")
 
 
@@ -238,13 +247,10 @@ class WindowBatchWriter:
 
     window_seconds: int = WINDOW_SECONDS
 
-    def _exists(self, spark: SparkSession, hour: int) -> bool:
-        return _path_exists(spark, f"{self.layout.transactions}/hour={hour}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of raw topic messages (Kafka's columns)."""
         spark = batch.sparkSession
-        parsed = parse_messages(spread(batch, "partition", "offset"), self.window_seconds)
+        parsed = parse_messages(batch, self.window_seconds)
         parsed = parsed.withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(spark, parsed, batch_id)
@@ -259,22 +265,23 @@ class WindowBatchWriter:
 
         tx = to_typed_record(parsed.where(F.col("valid")), keep=("window_start", "transaction_id", "batch_id"))
         tx = tx.withColumn("window_id", window_id(F.col("window_start"))).withColumn("hour", _hour())
-        span = tx.agg(F.min("window_id").alias("lo"), F.max("window_id").alias("hi")).first()
-        if span is None or span["lo"] is None:
+        # One row for each hour that has a message, however far apart the hours are.
+        spans = tx.groupBy("hour").agg(F.min("window_id").alias("lo"), F.max("window_id").alias("hi")).collect()
+        if not spans:
             return
         _overwrite(tx, self.layout.transactions, "hour", "batch_id")
 
         touched = tx.select("window_id").distinct()
-        lo, hi = span["lo"], span["hi"]
-        hours = range(lo // HOUR_SECONDS, hi // HOUR_SECONDS + 1)
+        lo, hi = min(s["lo"] for s in spans), max(s["hi"] for s in spans)
+        hours = sorted(s["hour"] for s in spans)
         # Only the hour folders of this batch are listed; min/max statistics skip
         # files of other windows, and the semi-join keeps touched windows only.
         store = spark.read.option("basePath", self.layout.transactions).parquet(
-            *[f"{self.layout.transactions}/hour={h}" for h in hours if self._exists(spark, h)]
+            *[f"{self.layout.transactions}/hour={h}" for h in hours]
         )
         window_tx = (
             store.where(F.col("window_id").between(lo, hi))
-            .join(F.broadcast(touched), "window_id", "left_semi")
+            .join(touched, "window_id", "left_semi")
             .select(*STREAM_COLUMNS)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -285,15 +292,18 @@ class WindowBatchWriter:
             _overwrite(stamped, self.layout.results, "hour", "batch_id")
             if self.publish is not None:
                 folders = [f"{self.layout.results}/hour={h}/batch_id={batch_id}" for h in hours]
-                written = spark.read.parquet(*[f for f in folders if _path_exists(spark, f)]).where(
-                    F.col("value").isNotNull()
-                )
-                self.publish(written.select("window_start", "topic", "value"))
+                folders = [folder for folder in folders if path_exists(spark, folder)]
+                if folders:
+                    written = spark.read.schema(RESULT_DDL).parquet(*folders)
+                    # The messages of a window are sent by one task, ranked ones in their order.
+                    ranked = written.repartition("topic", "window_start").sortWithinPartitions(
+                        "topic", "window_start", "place"
+                    )
+                    self.publish(ranked.select("window_start", "topic", "value"))
             if self.preview_rows:
                 first = Window.partitionBy("window_start").orderBy("transaction_id")
                 shown = window_tx.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= self.preview_rows)
-                windows = (hi - lo) // self.window_seconds + 1
-                preview(shown.drop("_n").orderBy("window_start", "transaction_id"), self.preview_rows * windows)
+                print_rows(shown.drop("_n").orderBy("window_start", "transaction_id"))
         finally:
             window_tx.unpersist()
 

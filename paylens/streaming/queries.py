@@ -43,41 +43,11 @@ _QUARANTINE_DDL = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def _read(spark: SparkSession, path: str, ddl: str, key: Sequence[str] | None = ("window_start",)) -> DataFrame:
-    """A job output by its schema, each window as its latest batch wrote it.
-
-    ``key=None`` reads an output that is never rewritten (one row per input).
-    An output that never received a row is empty.
-    """
-    columns = [part.strip().split(" ")[0] for part in _split_ddl(ddl)]
-    if not _exists(spark, path):
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A job output that is never rewritten, by its schema; empty if it never received a row."""
+    if not job.path_exists(spark, path):
         return spark.createDataFrame([], ddl)
-    written = spark.read.parquet(path)
-    if key is not None:
-        written = job.current(written, key)
-    return written.select(*columns)
-
-
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, current = [], 0, ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(current)
-            current = ""
-        else:
-            current += ch
-    parts.append(current)
-    return parts
+    return spark.read.schema(ddl).parquet(path)
 
 
 def run_to_end(
@@ -106,13 +76,13 @@ def run_to_end(
 def stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole stream job; returns the typed transactions of every window."""
     layout = run_to_end(spark, tables_dir, preview_rows=10)
-    return _read(spark, layout.transactions, _TX_DDL, key=None)
+    return _read(spark, layout.transactions, _TX_DDL)
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that could not become transactions, with their topic position."""
     layout = run_to_end(spark, tables_dir, metric_names=())
-    return _read(spark, layout.quarantine, _QUARANTINE_DDL, key=None)
+    return _read(spark, layout.quarantine, _QUARANTINE_DDL)
 
 
 def _metric_query(name: str):
