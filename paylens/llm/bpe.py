@@ -45,7 +45,8 @@ class TrieEncoder:
         # Inner tokens and those that end a word, by their letters.
         self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.suffix)}
         self.final = {t.removesuffix(self.suffix): i for t, i in self.ids.items() if t.endswith(self.suffix)}
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        self.lengths = {i: len(t) for tokens in (self.inner, self.final) for t, i in tokens.items()}
+        self.inner_reach, self.final_reach = self._reach(self.inner), self._reach(self.final)
         self.ranks = {}
         self.halves = {}
         for rank, merge in enumerate(model["merges"]):
@@ -59,6 +60,14 @@ class TrieEncoder:
         self.pieces: dict[str, bytes] = {}
         self.words: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def _reach(tokens: dict[str, int]) -> dict[str, int]:
+        """Length of the longest token with each pair of last letters."""
+        reach: dict[str, int] = {}
+        for text in tokens:
+            reach[text[-2:]] = max(len(text), reach.get(text[-2:], 1))
+        return reach
+
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of a token while it is merged: (rank of the merge, id), from a single letter on."""
         if (token, side) not in self.edges:
@@ -97,8 +106,8 @@ class TrieEncoder:
         self.fitting[left, right] = apart
         return apart
 
-    def _last_token(self, word: str, end: int, last: list[int], tokens: dict[str, int]) -> int:
-        for start in range(max(0, end - self.longest), end):
+    def _last_token(self, word: str, end: int, last: list[int], tokens: dict[str, int], reach: dict[str, int]) -> int:
+        for start in range(max(0, end - reach.get(word[max(0, end - 2) : end], 1)), end):
             token = tokens.get(word[start:end])
             if token is not None and (start == 0 or self.fits(last[start], token)):
                 return token
@@ -115,10 +124,10 @@ class TrieEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word)):
-                last.append(self._last_token(word, end, last, self.inner))
+                last.append(self._last_token(word, end, last, self.inner, self.inner_reach))
             end = len(word)
-            token = self._last_token(word, end, last, self.final)
-            length = len(self.texts[token].decode()) - len(self.suffix)
+            token = self._last_token(word, end, last, self.final, self.final_reach)
+            length = self.lengths[token]
             found = []
             while True:
                 found.append(token)
@@ -126,12 +135,14 @@ class TrieEncoder:
                 if end == 0:
                     break
                 token = last[end]
-                length = len(self.texts[token].decode())
+                length = self.lengths[token]
             yield word, np.array(found[::-1], dtype="<u4").tobytes()
             before = word
 
     def _pieces(self, word: bytes) -> list[str | int]:
         """A word cut into pieces of byte letters, and ids of special tokens written out in it."""
+        if word.isalpha():
+            return [word.decode().lower()]
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain:
