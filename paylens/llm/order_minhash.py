@@ -39,7 +39,7 @@ def fingerprint(text: bytes) -> np.ndarray:
     repeated = np.flatnonzero(values[1:] == values[:-1]) + 1
     if len(repeated):
         # Of equal k-mers, the first in the text is number 0, the next number 1 and so on.
-        order = np.lexsort((order, values))
+        order = order[np.lexsort((order, values))]
         at = np.arange(len(values))
         first = at.copy()
         first[repeated] = 0
