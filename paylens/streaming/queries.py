@@ -18,7 +18,7 @@ from paylens.session import scratch_folder
 from paylens.sources.tables import messages_path
 from paylens.sources.topic import read_topic_files
 from paylens.streaming import job
-from paylens.streaming.parse import decode_messages, message_transaction_id
+from paylens.streaming.parse import decode_messages, message_transaction_id, window_start
 
 _LOCATION = "struct<latitude:double,longitude:double,city:string,country:string>"
 _TX_DDL = (
@@ -45,9 +45,8 @@ _QUARANTINE_DDL = (
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A job output that is never rewritten, by its schema; empty if it never received a row."""
-    if not job.path_exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(path)
+    empty = spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path).select(*empty.columns) if job.path_exists(spark, path) else empty
 
 
 def run_to_end(
@@ -85,6 +84,19 @@ def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return _read(spark, layout.quarantine, _QUARANTINE_DDL)
 
 
+def stream_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid messages per 5-second window and first reason, to watch the quality of the feed."""
+    first = F.regexp_extract("reason", r"bad (\w+)", 1)
+    return (
+        quarantine_invalid_messages(spark, tables_dir)
+        .groupBy(
+            window_start(F.col("timestamp")).alias("window_start"),
+            F.when(F.col("value_text").isNull(), F.lit("value")).otherwise(first).alias("reason"),
+        )
+        .agg(F.count("*").alias("messages"))
+    )
+
+
 def _metric_query(name: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         layout = run_to_end(spark, tables_dir, metric_names=[name])

@@ -14,6 +14,7 @@ from paylens.streaming.queries import (
     stream_large_payments_by_customer,
     stream_leisure_transactions,
     stream_period_history_by_customer,
+    stream_quarantine_counts,
     stream_transactions_by_city,
 )
 
@@ -79,3 +80,10 @@ def test_windows_years_apart_touch_two_hours(spark, scratch):
     windows = sorted(r.window_start for r in stream_transactions_by_city(spark, tables).collect())
     assert windows == [AT.replace(second=0), later.replace(second=0)]
     assert encode_tuple_messages(spark, tables).count() == 8
+
+
+def test_invalid_messages_are_counted_by_first_reason(spark, scratch):
+    values = [None, b"", line("n/a", "abc"), line(amount="abc"), line(amount="abc"), line()]
+    rows = stream_quarantine_counts(spark, topic(spark, scratch, [(value, AT) for value in values])).collect()
+    assert {r.reason: r.messages for r in rows} == {"value": 1, "time": 2, "amount": 2}
+    assert {r.window_start for r in rows} == {AT.replace(second=0)}
