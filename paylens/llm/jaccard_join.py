@@ -223,7 +223,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present, grams, bits = None, None, None
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "grams")):
             found = []
             for a, b, other_bits, other in zip(*[batch.column(c).to_pylist() for c in ("a", "b", "bits", "grams")]):
                 theirs, their_bits = np.frombuffer(other, np.uint64), np.frombuffer(other_bits, np.uint64)
