@@ -125,7 +125,11 @@ class QualityModel:
 
 def train(texts: list[str], labels: list[int], seed: int = 7) -> QualityModel:
     """Fit a model to whole texts and their labels, 1 for good and 0 for bad."""
-    features, first = passages(pa.array(texts, pa.string()))
+    # A hundred texts at a time, as passages() needs many times their size for a moment.
+    parts = [passages(pa.array(texts[i : i + 100], pa.string())) for i in range(0, max(1, len(texts)), 100)]
+    before = np.cumsum([0, *(len(features) for features, _ in parts)])
+    first = np.concatenate([begin + at for (_, begin), at in zip(parts, before)])
+    features = np.concatenate([features for features, _ in parts])
     draw = np.random.default_rng(seed)
     shapes = {
         "encode": (FEATURES, HIDDEN), "encode_bias": (HIDDEN,), "content": (HIDDEN, ATTENTION), "gate": (HIDDEN, ATTENTION),
