@@ -22,6 +22,8 @@ from paylens.llm.text_arrays import slices
 from paylens.llm.token_ids import load, to_letters
 
 REMEMBERED = 400_000
+# Bytes of text whose new words make one trie: the more words, the more prefixes they share.
+TRIE_BYTES = 4 << 20
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*\\-]*)")
 
 
@@ -45,7 +47,7 @@ class TrieEncoder:
         # Inner tokens and those that end a word, by their letters.
         self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.suffix)}
         self.final = {t.removesuffix(self.suffix): i for t, i in self.ids.items() if t.endswith(self.suffix)}
-        self.lengths = {i: len(t) for tokens in (self.inner, self.final) for t, i in tokens.items()}
+        self.packed = {i: i.to_bytes(4, "little") for i in self.texts}
         self.inner_reach, self.final_reach = self._reach(self.inner), self._reach(self.final)
         self.ranks = {}
         self.halves = {}
@@ -62,10 +64,11 @@ class TrieEncoder:
 
     @staticmethod
     def _reach(tokens: dict[str, int]) -> dict[str, int]:
-        """Length of the longest token with each pair of last letters."""
+        """Length of the longest token with each set of four last letters."""
         reach: dict[str, int] = {}
         for text in tokens:
-            reach[text[-2:]] = max(len(text), reach.get(text[-2:], 1))
+            if len(text) > 3:
+                reach[text[-4:]] = max(len(text), reach.get(text[-4:], 4))
         return reach
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -85,9 +88,6 @@ class TrieEncoder:
         the gap between them comes before the next merge inside either; of equal
         ranks, the merge further left comes first.
         """
-        known = self.fitting.get((left, right))
-        if known is not None:
-            return known
         a, b = self._edge(left, 2), self._edge(right, 1)
         i = j = 0
         apart = True
@@ -106,37 +106,38 @@ class TrieEncoder:
         self.fitting[left, right] = apart
         return apart
 
-    def _last_token(self, word: str, end: int, last: list[int], tokens: dict[str, int], reach: dict[str, int]) -> int:
-        for start in range(max(0, end - reach.get(word[max(0, end - 2) : end], 1)), end):
+    def _last_token(self, word: str, end: int, last: list[int], tokens: dict[str, int], reach: dict[str, int]) -> tuple[int, int]:
+        """The token that ends the encoding of the first ``end`` letters, and where it starts."""
+        for start in range(max(0, end - reach.get(word[max(0, end - 4) : end], 3)), end):
             token = tokens.get(word[start:end])
-            if token is not None and (start == 0 or self.fits(last[start], token)):
-                return token
+            if token is not None:
+                if not start:
+                    return token, start
+                fits = self.fitting.get((last[start], token))
+                if fits or fits is None and self.fits(last[start], token):
+                    return token, start
         raise ValueError(f"the vocabulary has no letter {word[end - 1]!r}")
 
     def _walk(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of sorted distinct words; ``last`` is the path of the trie from its root to the present node."""
-        last, before = [-1], ""
+        """Ids of sorted distinct words.
+
+        ``last`` and ``ids`` follow the path of the trie from its root to the
+        present node: the last token of the text up to there, and all of them.
+        """
+        last, ids, before = [-1], [b""], ""
         for word in words:
             shared = 0
             for x, y in zip(word[:-1], before[:-1]):
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word)):
-                last.append(self._last_token(word, end, last, self.inner, self.inner_reach))
-            end = len(word)
-            token = self._last_token(word, end, last, self.final, self.final_reach)
-            length = self.lengths[token]
-            found = []
-            while True:
-                found.append(token)
-                end -= length
-                if end == 0:
-                    break
-                token = last[end]
-                length = self.lengths[token]
-            yield word, np.array(found[::-1], dtype="<u4").tobytes()
+                token, start = self._last_token(word, end, last, self.inner, self.inner_reach)
+                last.append(token)
+                ids.append(ids[start] + self.packed[token])
+            token, start = self._last_token(word, len(word), last, self.final, self.final_reach)
+            yield word, ids[start] + self.packed[token]
             before = word
 
     def _pieces(self, word: bytes) -> list[str | int]:
@@ -202,7 +203,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(vocabulary)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=TRIE_BYTES):
                 ids = encoder.encode(_texts(part, "text"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
