@@ -220,6 +220,33 @@ def batch_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_for(spark, tables_dir, [], False).accounts
 
 
+def statement_of_views(spark: SparkSession) -> DataFrame:
+    """Number, total and time span of transactions per customer and account, from the views of the last batch run.
+
+    Any session of the application that ran the batch job can ask for it. The
+    views meet after aggregation, with one row per customer and account.
+    """
+    customers, accounts, tx = (
+        spark.table(f"global_temp.{name}") for name in (CUSTOMERS_VIEW, ACCOUNTS_VIEW, TRANSACTIONS_VIEW)
+    )
+    totals = tx.groupBy(F.col("customer").alias("payer"), F.col("account").alias("charged")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        metrics.exact_total().alias("total_spent"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    known = customers.select(F.col("customer").alias("name"))
+    pairs = accounts.distinct().join(known, F.col("customer").eqNullSafe(F.col("name")), "left_semi")
+    same = F.col("customer").eqNullSafe(F.col("payer")) & F.col("account").eqNullSafe(F.col("charged"))
+    return pairs.join(totals, same).select("customer", "account", "transactions", "total_spent", "first_ts", "last_ts")
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch job without metrics, then report on its shared views from a second session."""
+    _run_for(spark, tables_dir, [], with_ids=True)
+    return statement_of_views(spark.newSession())
+
+
 # --- The batch outputs stated in SQL over a ``txn_lines`` view, to check the job. ---
 
 _TOTAL = "CAST(sum(CAST(amount AS DECIMAL(28, 6))) AS DOUBLE)"

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from paylens.functions.categories import categorize
 from paylens.functions.location import nest_location
 from paylens.functions.text import normalize_text
-from paylens.operators import dimensions, metrics
+from paylens.operators import dimensions, metrics, movements
 from paylens.operators.numbering import number_rows
-from paylens.operators.payments import normalize_payments, payment_transactions
+from paylens.operators.payments import normalize_payments, payment_transactions, valid_payments
 from paylens.sources.tables import read_payments
 
 # SQL building blocks: normalised text, category and the valid-payments view.
@@ -280,3 +280,8 @@ def join_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx = _valid_tx(spark, tables_dir)
     joined = dimensions.join_customers(tx.select("payment_id", "customer", "amount"), dimensions.customers(tx))
     return joined.select("payment_id", "customer", "amount")
+
+
+def account_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time and distance since the account's payment before, to find cards used in two distant places at once."""
+    return movements.account_movements(valid_payments(read_payments(spark, tables_dir)))
