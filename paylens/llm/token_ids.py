@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 REMEMBERED = 1_000_000
 # A word of Latin letters, possibly followed by punctuation: it needs no normaliser and no splitting.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*\\-]*)")
+_MARKS = b".,;:!?#$%&*-"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -89,6 +90,9 @@ class SpacelessEncoder:
         if word.isalpha():
             small = word.lower()
             return self._piece(word.decode()) if small == word else self.known[small]
+        bare = word.rstrip(_MARKS)
+        if bare.isalpha():
+            return self.known[bare.lower()] + self.marks(word[len(bare) :].decode())
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain is None:
@@ -123,6 +127,9 @@ class SpacedEncoder:
     def _word(self, word: bytes, space: str) -> bytes:
         if word.isalpha():
             return self._piece(space + word.decode())
+        bare = word.rstrip(_MARKS)
+        if bare.isalpha():
+            return (self.later if space else self.first)[bare] + self.marks(word[len(bare) :].decode())
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if plain is None:
