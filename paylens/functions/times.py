@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # month/day/year hour:minute, optional :seconds, white space allowed around the text.
 _TIME_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})\s+(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?\s*$"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Two-digit years below this pivot are 20yy, the others 19yy.
 TWO_DIGIT_YEAR_PIVOT = 50
@@ -19,25 +20,14 @@ def parse_time(col: Column | str) -> Column:
     No time zone is applied.
     """
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TIME_PATTERN, i)
-
-    year_text = part(3)
-    year = year_text.cast("int")
-    year = F.when(
-        F.length(year_text) == 2,
-        F.when(year < TWO_DIGIT_YEAR_PIVOT, year + 2000).otherwise(year + 1900),
-    ).otherwise(year)
-    seconds = part(6)
-    seconds_ok = (seconds == "") | (seconds.cast("int") < 60)
-    ts = F.try_make_timestamp_ntz(
-        year,
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        F.lit(0),
-    )
-    return F.when(ok & seconds_ok, ts)
+    parts = F.when(c.rlike(_TIME_PATTERN), F.split(F.btrim(c, F.lit(_WHITE_SPACE)), r"[/:\s]+"))
+    # As the one element of an array, the parts are split once and then read by position.
+    return F.get(F.transform(F.array(parts), _timestamp), F.lit(0))
+
+
+def _timestamp(parts: Column) -> Column:
+    """The whole minute that month, day, year, hour, minute and perhaps seconds name; null if there is none."""
+    month, day, year, hour, minute, seconds = (F.get(parts, F.lit(i)).cast("int") for i in range(6))
+    century = F.when(F.length(F.get(parts, F.lit(2))) == 4, 0).when(year < TWO_DIGIT_YEAR_PIVOT, 2000).otherwise(1900)
+    ts = F.try_make_timestamp_ntz(year + century, month, day, hour, minute, F.lit(0))
+    return F.when(F.coalesce(seconds, F.lit(0)) < 60, ts)

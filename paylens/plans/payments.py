@@ -249,7 +249,7 @@ def number_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
             "payment_id",
         )
     ]
-    return number_rows(tx, order).select("transaction_id", "payment_id", "ts")
+    return number_rows(tx, order, keep=["payment_id", "ts"])
 
 
 DISTINCT_CUSTOMERS_SQL = _VALID + "SELECT DISTINCT customer FROM v"
