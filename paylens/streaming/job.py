@@ -30,7 +30,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,10 +107,11 @@ def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: s
     """All requested metrics of the given windows as one frame, one row per metric row.
 
     Columns: metric, window_start, payload (the row as JSON, for reading the
-    typed result back), topic, value (the message to publish; metrics of whole
-    records are sent as JSON in either format) and place (the order in which
-    ranked messages of a window are sent, else null). The seven aggregations
-    share one scan of ``tx`` and are written by a single job.
+    typed result back), topic, value (the message to publish where it is not the
+    payload itself; metrics of whole records are sent as JSON in either format)
+    and place (the order in which ranked messages of a window are sent, else
+    null). The seven aggregations share one scan of ``tx`` and are written by a
+    single job.
     """
     parts = []
     for name in metric_names:
@@ -119,14 +120,11 @@ def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: s
         place = F.lit(None).cast("int")
         if name == "top_customers":
             place = F.row_number().over(Window.partitionBy("window_start").orderBy(*metrics.spend_order()))
-        if message_format == "json":
-            value = payload
-        elif message_format == "tuple" and name in TUPLE_METRICS:
-            value = _tuple_value(name)
-        elif message_format == "tuple":
-            value = payload  # whole records have no tuple text
-        else:
+        if message_format not in ("json", "tuple"):
             raise ValueError("message_format must be 'json' or 'tuple'")
+        value = F.lit(None).cast("string")
+        if message_format == "tuple" and name in TUPLE_METRICS:
+            value = _tuple_value(name)
         parts.append(
             result.select(
                 F.lit(name).alias("metric"),
@@ -145,6 +143,11 @@ def window_results(tx: DataFrame, metric_names: Sequence[str], message_format: s
     return combined
 
 
+def _message() -> Column:
+    """The text to publish for a stored result row."""
+    return F.coalesce("value", "payload").alias("value")
+
+
 def _tuple_value(name: str):
     c = F.col
     if name == "transactions_by_city":
@@ -197,8 +200,8 @@ def read_messages(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     ddl = "window_start timestamp_ntz, topic string, value string"
     if not path_exists(spark, layout.results):
         return spark.createDataFrame([], ddl)
-    rows = current(spark.read.schema(RESULT_DDL + _FOLDERS).parquet(layout.results).where(F.col("value").isNotNull()), ("topic", "window_start"))
-    return rows.select("window_start", "topic", "value")
+    rows = current(spark.read.schema(RESULT_DDL + _FOLDERS).parquet(layout.results), ("topic", "window_start"))
+    return rows.select("window_start", "topic", _message())
 
 
 def current(output: DataFrame, key: Sequence[str] = ("window_start",)) -> DataFrame:
@@ -299,7 +302,7 @@ class WindowBatchWriter:
                     ranked = written.repartition("topic", "window_start").sortWithinPartitions(
                         "topic", "window_start", "place"
                     )
-                    self.publish(ranked.select("window_start", "topic", "value"))
+                    self.publish(ranked.select("window_start", "topic", _message()))
             if self.preview_rows:
                 first = Window.partitionBy("window_start").orderBy("transaction_id")
                 shown = window_tx.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= self.preview_rows)
