@@ -1,7 +1,7 @@
 """The operators of this package applied to whole tables, each result reduced to digests that are easy to compare.
 
 Every function takes (spark, tables_dir), where tables_dir holds documents,
-labels and pages as Parquet, and returns one row per document, page or piece.
+labels, pages and embeddings as Parquet.
 Vocabulary files are found in the folder that TOKENIZER_DIR names.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from paylens.llm import (
     bpe,
+    filter_audit,
+    hard_negatives,
     jaccard_join,
     language_id,
     order_minhash,
@@ -20,6 +22,7 @@ from paylens.llm import (
     quality_rules,
     secret_scan,
     token_store,
+    toxicity,
     url_filter,
 )
 from paylens.llm.tables import read_table
@@ -29,6 +32,7 @@ from paylens.session import scratch_folder
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 GOOD = 0.3
+TOXIC = 0.5
 URL_RULES = (
     url_filter.UrlRule("allow", "org", "/"),
     url_filter.UrlRule("block", "example.org", "/es/"),
@@ -143,3 +147,25 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_folder(spark, "token-store")
     token_store.write_store(read_table(spark, tables_dir, "documents"), path, tokenizer_file(BYTE_VOCABULARY))
     return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five folds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(fold(5) != 0))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with the labels of every seventh one moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read_table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    found = hard_negatives.mine(table, F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, by source."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
