@@ -8,6 +8,7 @@ import re
 import corpus_pipeline
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.llm import jaccard_join, language_id, order_minhash, quality_model
@@ -56,14 +57,38 @@ def test_groups_equal_brute_force(spark, odd, empty):
     assert jaccard_join.join(empty).count() == 0
 
 
-def test_similar_sets_share_a_part():
+def near_misses() -> dict[int, str]:
+    """Texts that lack the threshold by little, with lines and passages that nearly all of them share."""
+    draw = random.Random(5)
+    line, texts = " ".join(f"c{i}" for i in range(12)), {}
+    for size in (30, 120, 700):
+        base = [f"v{size}x{i}" for i in range(size)]
+        for changes in (size // 50, size // 45, size // 40) * 8:
+            words = list(base)
+            for _ in range(changes + 1):
+                words[draw.randrange(size)] = f"u{draw.randrange(10**6)}"
+            texts[len(texts)] = line + " " + " ".join(words)
+    for _ in range(40):
+        texts[len(texts)] = line + " " + " ".join(f"s{draw.randrange(10**6)}" for _ in range(draw.choice([2, 20])))
+    return texts
+
+
+@pytest.mark.parametrize("common, block", [(1000, 1 << 22), (5, 4000)])
+def test_groups_just_below_the_threshold_equal_brute_force(spark, monkeypatch, common, block):
+    """Also with n-grams too common to count one by one, and with families cut into blocks."""
+    monkeypatch.setattr(jaccard_join, "COMMON", common)
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    texts = near_misses()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert {row.doc_id: row.component_id for row in jaccard_join.join(docs).collect()} == brute_groups(texts)
+
+
+def test_links_of_a_family_are_fewer_than_its_sets():
     draw = np.random.default_rng(1)
-    for size in (7, 12, 50, 333, 2500):
-        for _ in range(40):
-            grams = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
-            changed = (100 - 85) * len(grams) // (100 + 85)
-            other = np.unique(np.concatenate([grams[changed:], draw.integers(0, 2**63, changed, dtype=np.uint64)]))
-            assert np.intersect1d(jaccard_join.part_hashes(grams), jaccard_join.part_hashes(other)).size
+    base = draw.integers(0, 2**63, 300, dtype=np.uint64)
+    family = [np.unique(np.append(base[i // 2 :], draw.integers(0, 2**63, i // 2, dtype=np.uint64))) for i in range(40)]
+    links = list(jaccard_join.links_between(family, np.ones(40, bool), 85))
+    assert len(links) == 39
 
 
 def test_components_of_a_long_chain(spark):
