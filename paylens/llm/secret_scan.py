@@ -17,6 +17,8 @@ short strings are many and say little.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 EQUAL_PAIRS, CLASS_CHANGES, NEIGHBOURS = 0.065, 0.12, 0.4
 FALSE_DISCOVERIES = 0.001
 SPANS = "array<struct<start:int,end:int>>"
+# Long lists are built in parts of this many items.
+CHUNK = 256
 
 
 def _matches(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -48,6 +52,24 @@ def _matches(text: Column, pattern: str) -> tuple[Column, Column]:
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK items, so that lists can be built step by step without copying long ones."""
+    last = F.floor((F.size(items) - 1) / CHUNK).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * CHUNK + 1, F.lit(CHUNK)))
+    return F.when(F.size(items) > 0, cut).otherwise(F.slice(F.array(items), F.lit(1), F.lit(0)))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of a few whole numbers, all those before it joined into one, 0 for none; and at the end, all of them."""
+    start = F.array(F.lit(0))
+    return F.aggregate(values, start, lambda done, x: F.array_append(done, join(F.element_at(done, -1), x)))
+
+
 def _spans(matches: str, gaps: str) -> Column:
     """Start and end, in code points, of each match; an empty array for null."""
     lengths = F.zip_with(
@@ -55,26 +77,49 @@ def _spans(matches: str, gaps: str) -> Column:
         F.col(matches),
         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("match")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    placed = F.aggregate(
-        lengths,
-        start,
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + x["match"]).alias("at"),
-            F.array_append(
-                done["spans"],
-                F.struct((done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["match"]).alias("end")),
-            ).alias("spans"),
-        ),
-        lambda done: done["spans"],
+
+    def place(chunk: Column, begin: Column) -> Column:
+        return F.aggregate(
+            chunk,
+            F.struct(begin.alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda done, x: F.struct(
+                (done["at"] + x["gap"] + x["match"]).alias("at"),
+                F.array_append(
+                    done["spans"],
+                    F.struct((done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["match"]).alias("end")),
+                ).alias("spans"),
+            ),
+            lambda done: done["spans"],
+        )
+
+    def together(chunks: Column) -> Column:
+        sizes = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), lambda done, x: done + x["gap"] + x["match"]))
+        begins = _before(sizes, lambda done, size: done + size)
+        return F.flatten(F.zip_with(chunks, F.slice(begins, F.lit(1), F.size(chunks)), place))
+
+    placed = _let(lengths, lambda all_lengths: _let(_chunks(all_lengths), together))
+    return F.when(F.col(matches).isNotNull(), placed).otherwise(F.array().cast(SPANS))
+
+
+def _overlaps(spans: Column, start: Column, end: Column) -> Column:
+    """Whether any of ``spans``, sorted and apart from one another, overlaps the span from ``start`` to ``end``.
+
+    The last span that begins before ``end`` is looked for by halving.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
+    count = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda done, step: done
+        + F.when((step <= F.size(spans) - done) & (F.get(spans, done + step - 1)["start"] < end), step).otherwise(0),
     )
-    return F.coalesce(placed, F.array().cast(SPANS))
+    return _let(count, lambda n: (n > 0) & F.coalesce(F.get(spans, n - 1)["end"] > start, F.lit(False)))
 
 
 def _surprise(word: Column) -> Column:
     """-10 log10 of the chance that an ordinary string looks as random as ``word``, 0 to 400."""
     n = F.length(word).cast("double")
-    codes = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.ascii(F.substr(word, i, F.lit(1))))
+    letters = F.transform(F.slice(F.split(word, ""), F.lit(1), F.length(word)), lambda c: F.ascii(c))
     alphabet = (
         F.when(word.rlike(r"^([0-9a-f]+|[0-9A-F]+)$"), F.lit(16.0))
         .when(word.rlike(r"^[A-Z2-7]+=*$"), F.lit(32.0))
@@ -85,29 +130,35 @@ def _surprise(word: Column) -> Column:
     def total(items: Column, value) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda done, x: done + value(x))
 
-    squares = total(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda x: x == c)).cast("double"), 2.0))
+    def squares(codes: Column) -> Column:
+        """Sum of the squared counts of all letters: of k equal ones in a row, the i-th adds 2i - 1."""
+        start = F.struct(F.lit(0).alias("last"), F.lit(0).alias("run"), F.lit(0.0).alias("sum"))
+
+        def add(done: Column, x: Column) -> Column:
+            run = F.when(x == done["last"], done["run"] + 1).otherwise(1)
+            return F.struct(x.alias("last"), run.alias("run"), (done["sum"] + 2 * run - 1).alias("sum"))
+
+        return F.aggregate(F.array_sort(codes), start, add, lambda done: done["sum"])
+
     pairs = n * (n - 1) / 2 * EQUAL_PAIRS
-    chi = alphabet / n * squares - n
     expected = alphabet / n * (2 * pairs + n) - n
-    uniform = (expected - chi) / (2 * alphabet / n * F.sqrt(pairs))
+    turns = F.regexp_count(word, F.lit(r"[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9a-z])")).cast("double")
+    runs = (turns - (n - 1) * CLASS_CHANGES) / F.sqrt((n - 1) * CLASS_CHANGES * (1 - CLASS_CHANGES))
 
-    def changes(classes: str) -> Column:
-        return F.size(F.regexp_extract_all(word, F.lit(classes), F.lit(0))).cast("double")
+    def judge(codes: Column, mean: Column) -> Column:
+        chi = alphabet / n * squares(codes) - n
+        uniform = (expected - chi) / (2 * alphabet / n * F.sqrt(pairs))
+        spread = total(codes, lambda c: F.pow(c - mean, 2.0))
+        neighbours = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
+        serial = F.greatest(F.lit(-0.95), F.least(F.lit(0.95), F.coalesce(F.try_divide(total(neighbours, lambda x: x), spread), F.lit(0.95))))
+        loose = (F.atanh(F.lit(NEIGHBOURS)) - F.atanh(serial)) * F.sqrt(n - 3)
+        return F.greatest(F.lit(0.0), (uniform + runs + loose) / F.sqrt(F.lit(3.0)))
 
-    turns = changes(r"[0-9](?=[A-Za-z])|[a-z](?=[0-9A-Z])|[A-Z](?=[0-9a-z])")
-    runs = (turns - (n - 1) * CLASS_CHANGES) / F.sqrt((n - 1) * CLASS_CHANGES * (1 - CLASS_CHANGES))
+    def tail(z: Column) -> Column:
+        """Upper tail of the normal distribution, within a few per cent for z >= 0."""
+        return F.least(F.lit(400), F.floor(10 / F.log(F.lit(10.0)) * (F.log(F.lit(2.0)) + 0.717 * z + 0.416 * z * z))).cast("int")
 
-    mean = total(codes, lambda c: c.cast("double")) / n
-    spread = total(codes, lambda c: F.pow(c - mean, 2.0))
-    joint = total(
-        F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0))),
-        lambda x: x,
-    )
-    serial = F.greatest(F.lit(-0.95), F.least(F.lit(0.95), F.coalesce(F.try_divide(joint, spread), F.lit(0.95))))
-    loose = (F.atanh(F.lit(NEIGHBOURS)) - F.atanh(serial)) * F.sqrt(n - 3)
-    z = F.greatest(F.lit(0.0), (uniform + runs + loose) / F.sqrt(F.lit(3.0)))
-    # Upper tail of the normal distribution, within a few per cent for z >= 0.
-    return F.least(F.lit(400), F.floor(10 / F.log(F.lit(10.0)) * (F.log(F.lit(2.0)) + 0.717 * z + 0.416 * z * z))).cast("int")
+    return _let(letters, lambda codes: _let(total(codes, lambda c: c.cast("double")) / n, lambda mean: _let(judge(codes, mean), tail)))
 
 
 def _thresholds(candidates: DataFrame, share: float) -> dict[int, int]:
@@ -157,11 +208,7 @@ def _find(docs: DataFrame, kept: Column, false_discoveries: float) -> DataFrame:
             lambda x: x.isNotNull(),
         )
 
-    known = evaluate_once(
-        placed,
-        ("doc", "random_text", "random_spans"),
-        {"known": F.concat(*[good(kind, rank) for rank, kind in enumerate(KINDS)])},
-    )
+    known = evaluate_once(placed, ("doc", "random_text", "random_spans"), {kind: good(kind, rank) for rank, kind in enumerate(KINDS)})
     mixed = F.filter(
         F.transform(
             "random_spans",
@@ -169,9 +216,9 @@ def _find(docs: DataFrame, kept: Column, false_discoveries: float) -> DataFrame:
         ),
         lambda x: x["word"].rlike("[0-9]")
         & x["word"].rlike("[A-Za-z]")
-        & ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])),
+        & ~(_overlaps(F.col("assign"), x["start"], x["end"]) | _overlaps(F.col("access"), x["start"], x["end"]) | _overlaps(F.col("hex"), x["start"], x["end"])),
     )
-    candidates = evaluate_once(known, ("doc", "known"), {"mixed": mixed})
+    candidates = evaluate_once(known, ("doc",), {"known": F.concat(*KINDS), "mixed": mixed})
     strange = F.transform(
         "mixed",
         lambda x: F.struct(
@@ -225,18 +272,38 @@ def redact(docs: DataFrame, mark: str = "[secret]", false_discoveries: float = F
     """
     found = _find(docs, F.struct(*[docs[c] for c in docs.columns]), false_discoveries)
     text = F.col("doc")["text"]
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(
-        "secrets",
-        start,
-        lambda done, s: F.when(
-            s["start"] >= done["at"],
-            F.struct(
-                s["end"].alias("at"),
-                F.concat(done["text"], F.substr(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark)).alias("text"),
+
+    def clean(chunk: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end`` with the secrets of one chunk replaced."""
+
+        def replace(part: Column) -> Column:
+            return F.aggregate(
+                chunk,
+                F.struct(begin.alias("at"), F.lit("").alias("text")),
+                lambda done, s: F.struct(
+                    F.greatest(done["at"], s["end"]).alias("at"),
+                    F.when(
+                        s["start"] >= done["at"],
+                        F.concat(done["text"], F.substr(part, done["at"] - begin + 1, s["start"] - done["at"]), F.lit(mark)),
+                    )
+                    .otherwise(done["text"])
+                    .alias("text"),
+                ),
+                lambda done: done["text"],
+            )
+
+        return _let(F.substr(text, begin + 1, end - begin), replace)
+
+    def together(chunks: Column) -> Column:
+        ends = F.transform(chunks, lambda c: F.array_max(F.transform(c, lambda s: s["end"])))
+        return _let(
+            _before(ends, lambda done, end: F.greatest(done, end)),
+            lambda at: F.concat(
+                F.array_join(F.transform(chunks, lambda c, k: clean(c, F.get(at, k), F.get(at, k + 1))), ""),
+                F.substr(text, F.element_at(at, -1) + 1, F.length(text)),
             ),
-        ).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))),
-        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1, F.length(text))),
-    )
-    blanked = F.when(F.size("secrets") > 0, clean).otherwise(text).alias("text")
+        )
+
+    cleaned = _let(_chunks(F.col("secrets")), together)
+    blanked = F.when(F.size("secrets") > 0, cleaned).otherwise(text).alias("text")
     return found.select(*[blanked if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

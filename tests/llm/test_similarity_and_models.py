@@ -91,6 +91,15 @@ def test_links_of_a_family_are_fewer_than_its_sets():
     assert len(links) == 39
 
 
+def test_an_id_on_two_texts_loses_only_the_copy(spark):
+    a, b = "one two three four five six seven", "quite another text that has no copy at all"
+    rows = [(3, a), (5, a), (5, b), (5, b), (None, a), (None, b + " but ends otherwise"), (9, None)]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, row string, document int")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (5, b), (None, b + " but ends otherwise"), (9, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     assert {row.node: row.root for row in connect(links).collect()} == {i: 0 for i in range(1, 41)} | {100: 99}
