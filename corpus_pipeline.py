@@ -18,31 +18,42 @@ from paylens.llm.tables import read_table
 from paylens.llm.token_ids import tokenizer_file
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` bears it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text is in a known language, and note that language in ``lang``."""
     model = language_id.fit(read_table(spark, sf_dir, "documents"))
-    found = language_id.identify(docs, model, "lang_found", "lang_score").where(
-        F.col("lang_found") != language_id.UNKNOWN
-    )
-    return found.withColumn("lang", F.col("lang_found")).select(*docs.columns)
+    lang, sure = unused(docs, "lang_found"), unused(docs, "lang_score")
+    found = language_id.identify(docs, model, lang, sure).where(F.col(lang) != language_id.UNKNOWN)
+    return found.withColumn("lang", F.col(lang)).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality model finds good."""
     model = quality_model.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality_model.score(docs, model, "quality_score").where(F.col("quality_score") >= GOOD).select(*docs.columns)
+    good = unused(docs, "quality_score")
+    return quality_model.score(docs, model, good).where(F.col(good) >= GOOD).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document, by doc_id, of each group of near copies.
 
-    Near copies share 80 % of their five-word n-grams. Rows repeated with id and
-    text count as copies. Rows without an id stay, as no group can name them.
+    Near copies share 80 % of their five-word n-grams. Rows are told apart by id
+    and text, so that an id borne by two texts loses only the copy; rows equal
+    in both count as one. Rows without an id come after all others.
     """
-    groups = jaccard_join.join(docs.where(F.col("doc_id").isNotNull()), share=80, words=5)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    row = F.xxhash64("doc_id", "text").alias("row")
+    groups = jaccard_join.join(docs.select(row.alias("doc_id"), "text"), share=80, words=5)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(docs.select("doc_id", row).distinct(), "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    whole = docs.select(row, F.struct(*docs.columns).alias("document"))
+    return whole.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
