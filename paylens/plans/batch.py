@@ -118,8 +118,8 @@ def run_batch(
     ``sources.read_lines`` or ``sources.read_export_files``. ``on_error`` is
     ``"quarantine"`` (invalid lines go to ``<output_dir>/quarantine``) or
     ``"fail"`` (the first invalid line stops the job). ``with_ids=False``
-    skips transaction numbering when no output needs the ids; the views, which
-    always show the ids, are then left as they are. The views are global too,
+    skips transaction numbering when no output needs the ids; the transactions
+    view, which always shows them, is then left as it is. The views are global too,
     so that any session of the application can read them (``global_temp``).
     """
     if on_error not in ("quarantine", "fail"):
@@ -143,8 +143,9 @@ def run_batch(
         parsed.unpersist()
     customers = dimensions.customers(tx)
     accounts = dimensions.accounts(tx)
-    if register_views and with_ids:
-        for name, table in ((CUSTOMERS_VIEW, customers), (TRANSACTIONS_VIEW, tx), (ACCOUNTS_VIEW, accounts)):
+    if register_views:
+        views = {CUSTOMERS_VIEW: customers, ACCOUNTS_VIEW: accounts} | ({TRANSACTIONS_VIEW: tx} if with_ids else {})
+        for name, table in views.items():
             table.createOrReplaceTempView(name)
             table.createOrReplaceGlobalTempView(name)
     if preview:

@@ -127,21 +127,21 @@ def split_fields_sql(source: str) -> str:
     return f"SELECT *, {_FIELDS} FROM (SELECT *, {_FIELD_LIST} AS fs FROM {source})"
 
 
-_TYPED = _DATA + ", " + typed_fields_sql("dl", "line_id, file_name, line_no, line")
+TYPED_LINES_SQL = _DATA + ", " + typed_fields_sql("dl", "line_id, file_name, line_no, line")
 
 SPLIT_CSV_FIELDS_SQL = (
     f"WITH nb AS ({_NON_BLANK}), sp AS ({_SPLIT}) "
     "SELECT line_id, file_name, line_no, " + ", ".join(f"f{i}" for i in range(11)) + " FROM sp"
 )
 DROP_HEADER_LINES_SQL = _DATA + "SELECT line_id, file_name, line_no, line FROM dl"
-PARSE_TIMESTAMPS_SQL = _TYPED + "SELECT line_id, f0 AS raw_time, ts FROM va"
-VALIDATE_NUMBERS_SQL = _TYPED + "SELECT line_id, amount, account, latitude, longitude, valid FROM va"
+PARSE_TIMESTAMPS_SQL = TYPED_LINES_SQL + "SELECT line_id, f0 AS raw_time, ts FROM va"
+VALIDATE_NUMBERS_SQL = TYPED_LINES_SQL + "SELECT line_id, amount, account, latitude, longitude, valid FROM va"
 # The reason text is free, so the check compares everything else.
-QUARANTINED_LINES_SQL = _TYPED + "SELECT line_id, file_name, line_no, line FROM va WHERE NOT valid"
+QUARANTINED_LINES_SQL = TYPED_LINES_SQL + "SELECT line_id, file_name, line_no, line FROM va WHERE NOT valid"
 
 # Valid lines as typed, categorised, numbered transactions (the batch job's table).
 BATCH_TRANSACTIONS_SQL = (
-    _TYPED
+    TYPED_LINES_SQL
     + ", tx AS (SELECT row_number() OVER (ORDER BY ts NULLS FIRST, customer NULLS FIRST, "
     "amount NULLS FIRST, description NULLS FIRST, card_type NULLS FIRST, account NULLS FIRST, "
     "latitude NULLS FIRST, longitude NULLS FIRST, city NULLS FIRST) AS transaction_id, ts, customer, amount, "

@@ -9,6 +9,12 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark knows."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed landing table of card payments."""
     return spark.read.schema(schema.PAYMENTS).parquet(_table_path(tables_dir, "payments"))
@@ -27,3 +33,8 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages_path(tables_dir: str) -> str:
     """Where the captured topic lives, for reading it as a file stream."""
     return _table_path(tables_dir, "txn_messages")
+
+
+def lines_path(tables_dir: str) -> str:
+    """Where the lines of export files live, for reading them as a file stream."""
+    return _table_path(tables_dir, "txn_lines")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import schema
+from paylens.sources.tables import path_exists
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -62,14 +63,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream captured topic messages from Parquet files with Kafka's columns.
+def stream_parquet(spark: SparkSession, path: str, ddl, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of Parquet files as they arrive in a folder, or those of a single file.
 
-    ``path`` is a folder of files (new files are picked up as they land) or a
-    single file. A file stream source only accepts folders and patterns, so a
-    single file is given as a pattern matching exactly that name.
+    A file stream source only accepts folders and patterns, so a single file is
+    given as a pattern matching exactly that name.
     """
-    reader = spark.readStream.schema(schema.MESSAGES)
+    reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
@@ -77,6 +77,11 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream captured topic messages from Parquet files with Kafka's columns."""
+    return stream_parquet(spark, path, schema.MESSAGES, max_files_per_trigger)
+
+
 def write_topic(messages: DataFrame, bootstrap_servers: str) -> None:
     """Publish (topic, value) rows to Kafka, one keyless message per row."""
     (
@@ -87,16 +92,26 @@ def write_topic(messages: DataFrame, bootstrap_servers: str) -> None:
     )
 
 
-def write_topic_files(messages: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    """Keep published messages as Parquet files, one folder per topic.
+_KEPT = "window_start timestamp_ntz, position long, value string, topic string, batch_id long"
 
-    With ``partition_cols`` naming the window column, a rewrite of a window
-    replaces that window's files only (dynamic partition overwrite).
-    """
-    cols = ["topic"] + list(partition_cols or [])
+
+def write_topic_files(messages: DataFrame, path: str) -> None:
+    """Keep published messages as Parquet files, by topic and batch; a batch sent again replaces its own."""
     (
         messages.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
+        .partitionBy("topic", "batch_id")
         .parquet(path)
     )
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """(window_start, topic, position, value) of the messages that ``write_topic_files`` keeps.
+
+    A window that was published again counts as last published.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _KEPT).select("window_start", "topic", "position", "value")
+    kept = spark.read.schema(_KEPT).parquet(path)
+    last = kept.groupBy("topic", "window_start").agg(F.max("batch_id").alias("batch_id"))
+    return kept.join(last, ["topic", "window_start", "batch_id"], "left_semi").select("window_start", "topic", "position", "value")

@@ -38,6 +38,7 @@ from paylens.functions.messages import JSON_TIMESTAMP_FORMAT, json_value, tuple_
 from paylens.operators import metrics
 from paylens.operators.lines import to_typed_record
 from paylens.sources.console import print_rows
+from paylens.sources.tables import path_exists
 from paylens.streaming.parse import WINDOW_SECONDS, parse_messages, window_id
 
 BY = ("window_start",)
@@ -180,12 +181,6 @@ def _hour(window_col: str = "window_start"):
     return F.floor(window_id(F.col(window_col)) / F.lit(HOUR_SECONDS))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_results(spark: SparkSession, layout: StreamLayout, metric: str, ddl: str) -> DataFrame:
     """The typed rows of one metric, each window as written by its latest batch."""
     if not path_exists(spark, layout.results):
@@ -298,11 +293,11 @@ class WindowBatchWriter:
                 folders = [folder for folder in folders if path_exists(spark, folder)]
                 if folders:
                     written = spark.read.schema(RESULT_DDL).parquet(*folders)
-                    # The messages of a window are sent by one task, ranked ones in their order.
-                    ranked = written.repartition("topic", "window_start").sortWithinPartitions(
-                        "topic", "window_start", "place"
-                    )
-                    self.publish(ranked.select("window_start", "topic", _message()))
+                    # The messages of a window are numbered and sent by one task, ranked ones in their order.
+                    order = Window.partitionBy("topic", "window_start").orderBy(F.col("place").asc_nulls_last(), "value")
+                    messages = written.select("window_start", "topic", _message(), "place")
+                    numbered = messages.withColumn("position", F.row_number().over(order).cast("long"))
+                    self.publish(numbered.select("window_start", "topic", "position", "value", stamp.alias("batch_id")))
             if self.preview_rows:
                 first = Window.partitionBy("window_start").orderBy("transaction_id")
                 shown = window_tx.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= self.preview_rows)
@@ -327,8 +322,9 @@ def run_stream(
     ``messages`` has Kafka's source columns (``sources.read_topic`` or
     ``sources.read_topic_files``). Outputs go under ``output_dir``; read
     positions and batch progress are kept in ``checkpoint_location``.
-    ``publish`` sends each window's (topic, value) messages, for example
-    ``lambda m: sources.write_topic(m, servers)``; without it messages are
+    ``publish`` sends each window's messages (window_start, topic, position in
+    the window, value, batch_id), for example ``lambda m:
+    sources.write_topic(m, servers)``; without it messages are
     kept with the results under ``<output_dir>/results`` (``read_messages``). The default trigger fires
     every 5 seconds.
     """

@@ -7,7 +7,7 @@ wrote: the union of every window's results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from paylens.operators import metrics
 from paylens.plans.lines import split_fields_sql, typed_fields_sql
 from paylens.session import scratch_folder
-from paylens.sources.tables import messages_path
-from paylens.sources.topic import read_topic_files
+from paylens.sources.tables import messages_path, path_exists
+from paylens.sources.topic import read_published, read_topic_files, write_topic_files
 from paylens.streaming import job
 from paylens.streaming.parse import decode_messages, message_transaction_id, window_start
 
@@ -46,7 +46,7 @@ _QUARANTINE_DDL = (
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A job output that is never rewritten, by its schema; empty if it never received a row."""
     empty = spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(path).select(*empty.columns) if job.path_exists(spark, path) else empty
+    return spark.read.schema(ddl).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
 def run_to_end(
@@ -55,6 +55,7 @@ def run_to_end(
     metric_names: Sequence[str] = job.ALL_METRICS,
     message_format: str = "json",
     preview_rows: int = 0,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> job.StreamLayout:
     """Run the stream job over the captured topic until it is consumed."""
     root = scratch_folder(spark, "stream-job")
@@ -67,6 +68,7 @@ def run_to_end(
         message_format=message_format,
         trigger={"availableNow": True},
         preview_rows=preview_rows,
+        publish=publish,
     )
     query.awaitTermination()
     return job.StreamLayout(f"{root}/out")
@@ -139,6 +141,17 @@ def encode_tuple_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read_messages(spark, layout)
 
 
+def publish_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that the seven output topics hold at the end, with its position in its window.
+
+    Counts and totals are sent as tuple text, whole records as JSON. Customers
+    are sent by total spend, highest first.
+    """
+    topics = scratch_folder(spark, "published-topics")
+    run_to_end(spark, tables_dir, message_format="tuple", publish=lambda messages: write_topic_files(messages, f"{topics}/kept"))
+    return read_published(spark, f"{topics}/kept")
+
+
 def _drain(spark: SparkSession, tables_dir: str, project, purpose: str) -> DataFrame:
     """Stream the captured topic through ``project`` into files, checkpointing read positions."""
     root = scratch_folder(spark, purpose)
