@@ -121,23 +121,28 @@ class TrieEncoder:
     def _walk(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of sorted distinct words.
 
-        ``last`` and ``ids`` follow the path of the trie from its root to the
-        present node: the last token of the text up to there, and all of them.
+        ``last`` and ``begin`` follow the path of the trie from its root to the
+        present node: the last token of the text up to there, and where it
+        starts. The ids of a word are read off backwards from its end.
         """
-        last, ids, before = [-1], [b""], ""
+        last, begin, before = [-1], [0], ""
         for word in words:
             shared = 0
             for x, y in zip(word[:-1], before[:-1]):
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1 :], ids[shared + 1 :]
+            del last[shared + 1 :], begin[shared + 1 :]
             for end in range(shared + 1, len(word)):
                 token, start = self._last_token(word, end, last, self.inner, self.inner_reach)
                 last.append(token)
-                ids.append(ids[start] + self.packed[token])
-            token, start = self._last_token(word, len(word), last, self.final, self.final_reach)
-            yield word, ids[start] + self.packed[token]
+                begin.append(start)
+            token, at = self._last_token(word, len(word), last, self.final, self.final_reach)
+            found = [self.packed[token]]
+            while at:
+                found.append(self.packed[last[at]])
+                at = begin[at]
+            yield word, b"".join(reversed(found))
             before = word
 
     def _pieces(self, word: bytes) -> list[str | int]:

@@ -24,7 +24,7 @@ from paylens.llm.text_arrays import flat_text, slices
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 48
-EXCERPT = 700
+SAMPLE_CHARS = 1500
 # Texts are parsed in stretches of so many letters, many stretches at a time.
 STRETCH = 256
 
@@ -87,6 +87,33 @@ def automaton(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns, table
 
 
+def count_phrases(symbols: np.ndarray, table: np.ndarray, begin: np.ndarray, size: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """How many phrases end within each stretch of symbols, parsed greedily with an automaton.
+
+    A stretch that ``goes_on`` takes up the phrase that the stretch before it
+    left open. All are first parsed as if none did, and again from where that
+    phrase stands; as parses soon meet, few need a third time.
+    """
+    first, steps = np.maximum(table[0], 0), table.ravel()
+    entered, left, ended = (np.zeros(len(begin), dtype=np.int64) for _ in range(3))
+    again = np.arange(len(begin))
+    while len(again):
+        again = again[np.argsort(-size[again], kind="stable")]
+        active = np.searchsorted(-size[again], -np.arange(size[again[0]]), side="left")
+        at, state, count = begin[again], entered[again], np.zeros(len(again), dtype=np.int64)
+        for place, n in enumerate(active.tolist()):
+            symbol = symbols[at[:n] + place]
+            reached = steps[state[:n] * table.shape[1] + symbol]
+            stops = reached < 0
+            count[:n] += stops
+            state[:n] = np.where(stops, first[symbol], reached)
+        left[again], ended[again] = state, count
+        before = np.where(goes_on, np.roll(left, 1), 0)
+        again = np.flatnonzero(before != entered)
+        entered = before
+    return ended
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The languages, their automata and the bits that a phrase of each costs."""
@@ -102,25 +129,11 @@ class LanguageModel:
         stretches = -(-lengths // STRETCH)
         owner = np.repeat(np.arange(len(lengths)), stretches)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        size = np.minimum(STRETCH, lengths[owner] - number * STRETCH)
-        order = np.argsort(-size, kind="stable")
-        begin, size, owner = (offsets[owner] + number * STRETCH)[order], size[order], owner[order]
-        active = np.searchsorted(-size, -np.arange(STRETCH), side="left")
+        begin, size = offsets[owner] + number * STRETCH, np.minimum(STRETCH, lengths[owner] - number * STRETCH)
         totals = np.zeros((len(lengths), len(self.languages)))
         for language, (columns, table) in enumerate(self.automata):
-            start = np.maximum(table[0], 0)
-            local = columns[symbols]
-            steps = table.ravel()
-            state = np.zeros(len(owner), dtype=np.int64)
-            phrases = np.ones(len(owner), dtype=np.int64)
-            for place in range(int(size[0]) if len(size) else 0):
-                n = active[place]
-                symbol = local[begin[:n] + place]
-                reached = steps[state[:n] * table.shape[1] + symbol]
-                ended = reached < 0
-                phrases[:n] += ended
-                state[:n] = np.where(ended, start[symbol], reached)
-            totals[:, language] = np.bincount(owner, phrases, len(lengths)) * self.bits[language]
+            phrases = count_phrases(columns[symbols], table, begin, size, number > 0)
+            totals[:, language] = (np.bincount(owner, phrases, len(lengths)) + (lengths > 0)) * self.bits[language]
         return totals
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -137,15 +150,16 @@ class LanguageModel:
         return names, np.where(plain, score, 0.0)
 
 
-def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS, excerpt: int = EXCERPT) -> LanguageModel:
+def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learn the languages of ``labelled`` (doc_id, text, lang).
 
-    The model is fitted on a sample of bounded size: the first ``excerpt``
-    characters of each of ``rows`` documents per language. Rows without
-    language or text teach nothing; without any, every text is of unknown language.
+    The model is fitted on a sample of bounded size: the whole texts of
+    ``rows`` documents per language, of those that have at most ``chars``
+    characters. Rows without language or text teach nothing; without any, every
+    text is of unknown language.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = sample_rows(usable, rows, F.col("lang")).select("doc_id", "lang", F.substring("text", 1, excerpt).alias("text"))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= chars))
+    sample = sample_rows(usable, rows, F.col("lang")).select("doc_id", "lang", "text")
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect()):
         texts.setdefault(row.lang, []).append(row.text)

@@ -103,6 +103,23 @@ class _Packer:
             if self.held == self.group * self.capacity:
                 self.flush()
 
+    def close(self) -> None:
+        """Place all that is left without padding: what fills no window goes into shorter ones of powers of two."""
+        over = self.held % self.capacity
+        self.held -= over
+        for length in (1 << k for k in range(over.bit_length() - 1, -1, -1) if over >> k & 1):
+            pieces = []
+            while length:
+                doc, start, ids, total = self.rests.pop()
+                size = len(ids) // 4
+                kept = max(0, size - length)
+                pieces.append((doc, start + kept, ids[4 * kept :], total))
+                if kept:
+                    self.rests.append((doc, start, ids[: 4 * kept], total))
+                length -= size - kept
+            self._place(pieces)
+        self.flush()
+
     def flush(self) -> None:
         for window in fill_windows([len(ids) // 4 for _, _, ids, _ in self.rests], self.capacity):
             pieces = []
@@ -123,8 +140,9 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
     window). Repeated rows are packed as often as they occur.
 
     Each task packs its own documents, ``group`` windows at a time, so nothing
-    is shuffled and memory stays the same for any input. All windows are full
-    but the last few of a task, which together lack less than one window.
+    is shuffled and memory stays the same for any input. All windows are full;
+    what a task has left in the end goes into a few shorter ones, whose lengths
+    are powers of two, so that no token is padding however many tasks there are.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -149,7 +167,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 2
                 for doc, text in zip(part.column("doc_id").to_pylist(), texts):
                     packer.add(doc, encoder.encode(text or b"") + end)
                 yield rows(kind)
-        packer.flush()
+        packer.close()
         if kind is not None:
             yield rows(kind)
 

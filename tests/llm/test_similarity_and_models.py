@@ -100,6 +100,28 @@ def test_an_id_on_two_texts_loses_only_the_copy(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (5, b), (None, b + " but ends otherwise"), (9, None)], key=str)
 
 
+def phrases_by_hand(text: str, learned: str) -> int:
+    """Greedy parse of a text into the longest pieces that occur in what was learned."""
+    count, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in learned:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
+def test_phrases_equal_a_plain_parse(monkeypatch):
+    """Texts of up to 3,000 letters, so that phrases run on over the ends of stretches."""
+    monkeypatch.setattr(language_id, "STRETCH", 16)
+    draw = random.Random(8)
+    learned = "".join(draw.choice("abc") for _ in range(400))
+    texts = ["".join(draw.choice("abc") for _ in range(n)) for n in (1, 15, 16, 17, 100, 3000)] + [learned[50:350], ""]
+    symbols = language_id._symbols(pa.array([learned]))[0]
+    model = language_id.LanguageModel(["x"], [language_id.automaton(symbols)], np.ones(1))
+    assert model.costs(pa.array(texts))[:, 0].tolist() == [phrases_by_hand(t, learned) for t in texts]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     assert {row.node: row.root for row in connect(links).collect()} == {i: 0 for i in range(1, 41)} | {100: 99}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -62,14 +63,30 @@ def test_windows_hold_every_token_once(odd, empty, word_vocabulary):
         for piece in sorted(members, key=lambda p: p.offset):
             assert piece.offset == at and piece.length == len(piece.ids) // 4
             at += piece.length
-        assert at <= 64
+        assert at == 64 or at < 64 and at.bit_count() == 1
     for doc, parts in texts.items():
         assert [i for start in sorted(parts) for i in parts[start]] == [*library_ids(word_vocabulary, ODD_TEXTS[doc]), 2]
-    total = sum(piece.length for piece in pieces)
-    assert 64 * len(windows) - total < 64
     assert packing.pack(empty, word_vocabulary).count() == 0
 
 
+def test_short_documents_in_many_tasks_need_no_padding(spark, word_vocabulary):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(60)], "doc_id long, text string").repartition(20)
+    loads: dict[int, int] = {}
+    for piece in packing.pack(docs, word_vocabulary).collect():
+        loads[piece.sequence_id] = loads.get(piece.sequence_id, 0) + piece.length
+    assert all(load.bit_count() == 1 for load in loads.values())
+
+
+def test_a_very_long_word_encodes_like_the_library(word_vocabulary):
+    word = "".join(random.Random(7).choices("acgt", k=100_000))
+    tracemalloc.start()
+    ids = bpe.TrieEncoder(word_vocabulary).encode([word.encode()])[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert unpack(ids) == library_ids(word_vocabulary, word)
+    assert most < 150e6
+
+
 @pytest.mark.parametrize("windows", [1, 3, 7])
 def test_differencing_shares_out_evenly(windows):
     draw = random.Random(windows)
