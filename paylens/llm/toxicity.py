@@ -46,8 +46,7 @@ _SKIPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 _COSTS = np.array([SKIP ** (sum(steps) - 3) for steps in _SKIPS])
 _GAP = STRETCH + 8
 # Subsequences with two signs or spaces say nothing about a word.
-_NUMBERS = np.arange(SYMBOLS**4)
-_EMPTY = sum((_NUMBERS // SYMBOLS**k % SYMBOLS == 0).astype(np.int8) for k in range(4)) > 1
+_EMPTY = sum((np.arange(SYMBOLS**4) // SYMBOLS**k % SYMBOLS == 0).astype(np.int8) for k in range(4)) > 1
 # 0 for all that is neither letter nor digit, 1 to 26 for a-z, 27 for digits, and 28 up by the last byte of other letters.
 _SYMBOL = np.zeros(256, dtype=np.int32)
 _SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = np.arange(1, 27)
@@ -144,8 +143,8 @@ def _kernel(stretches: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     found[known[np.minimum(found, len(known) - 1)] != stretches] = len(known)
     # Most subsequences of a stretch are in no landmark; only the others are looked up.
     row, column = np.nonzero(found < len(known))
-    for begin in range(0, len(row), 1 << 16):
-        r, c = row[begin : begin + (1 << 16)], column[begin : begin + (1 << 16)]
+    for begin in range(0, len(row), 1 << 14):
+        r, c = row[begin : begin + (1 << 14)], column[begin : begin + (1 << 14)]
         first = np.flatnonzero(np.diff(r, prepend=-1))
         out[r[first]] += np.add.reduceat(weight[found[r, c]] * costs[c, None], first)
     return out
