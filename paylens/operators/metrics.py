@@ -6,7 +6,7 @@ Every function takes a transaction frame with the typed record's columns
 ``window_start``, so a stream computes the same metric per window.
 
 Money is summed exactly and rounded once to a double, so totals do not depend
-on row order or partitioning (see :func:`exact_total`).
+on row order or partitioning (see :mod:`paylens.operators.totals`).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.categories import LEISURE
 from paylens.operators.dimensions import join_customers
+from paylens.operators.totals import sum_exactly
 
 LARGE_PAYMENT_THRESHOLD = 500.0
 # The reporting period of the period metrics: 1 January 2009 to 30 January 2009.
@@ -30,29 +31,6 @@ def _city() -> Column:
     return F.col("location.city")
 
 
-def exact_total(amount: Column | str = "amount") -> Column:
-    """Exact sum of money, rounded once to the nearest double.
-
-    An amount counts as the decimal number that it prints as. Whole parts and
-    fractions (to 19 decimals) are summed apart, each in a type that billions
-    of the largest values cannot fill, so no sum can overflow. Amounts from
-    1e27 up, far beyond any money, are added as doubles.
-    """
-    c = F.col(amount) if isinstance(amount, str) else amount
-    size = F.abs(c)
-    number = F.when(size < 1e17, c).cast("decimal(37,19)")
-    whole = F.coalesce(number.cast("decimal(28,0)"), F.when(size < 1e27, c).cast("decimal(28,0)"))
-    fraction = (number - number.cast("decimal(18,0)")).cast("decimal(20,19)")
-    units, parts = F.sum(whole), F.coalesce(F.sum(fraction), F.lit(0).cast("decimal(30,19)"))
-    # The finest decimal type that holds the whole part decides how the two are joined.
-    magnitude = F.abs(units.cast("double"))
-    exact = F.when(magnitude < 1e17, units.cast("decimal(37,19)") + parts.cast("decimal(37,19)")).cast("double")
-    large = F.when(magnitude < 1e30, units.cast("decimal(37,6)") + parts.cast("decimal(37,6)")).cast("double")
-    below = F.coalesce(exact, large, units.cast("double"))
-    beyond = F.sum(F.when(size >= 1e27, c))
-    return F.when(beyond.isNull(), below).otherwise(beyond + F.coalesce(below, F.lit(0.0)))
-
-
 def _ntz(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
@@ -123,7 +101,7 @@ def transactions_in_period(
 
 def spend_by_customer(tx: DataFrame, by: Sequence[str] = (), customers: DataFrame | None = None) -> DataFrame:
     """Exact total spend per customer, unordered."""
-    totals = tx.groupBy(*by, "customer").agg(exact_total().alias("total_spent"))
+    totals = sum_exactly(tx, [*by, "customer"])
     if customers is not None:
         totals = join_customers(totals, customers)
     return totals.select(*by, "customer", "total_spent")
@@ -144,7 +122,7 @@ def top_customers(
 
 def card_spend_by_city(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact total amount per (city, card type); money, not a count."""
-    return tx.groupBy(*by, _city().alias("city"), "card_type").agg(exact_total().alias("total_spent"))
+    return sum_exactly(tx, [*by, _city().alias("city"), "card_type"])
 
 
 def period_history_by_customer(
@@ -179,6 +157,4 @@ def period_history_by_customer(
 
 def category_totals(tx: DataFrame) -> DataFrame:
     """Count and exact total of transactions per category."""
-    return tx.groupBy("category").agg(
-        F.count(F.lit(1)).alias("transactions"), exact_total().alias("total_spent")
-    )
+    return sum_exactly(tx, ["category"], also={"transactions": (F.count(F.lit(1)), F.sum)})

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from paylens.operators import dimensions, metrics
 from paylens.operators.lines import parse_lines, quarantine_lines, to_typed_record
 from paylens.operators.numbering import number_rows
+from paylens.operators.totals import sum_exactly
 from paylens.plans.lines import BATCH_TRANSACTIONS_SQL as _TX
 from paylens.session import checkpoint_root, scratch_folder
 from paylens.sources.avro import write_avro
@@ -230,11 +231,14 @@ def statement_of_views(spark: SparkSession) -> DataFrame:
     customers, accounts, tx = (
         spark.table(f"global_temp.{name}") for name in (CUSTOMERS_VIEW, ACCOUNTS_VIEW, TRANSACTIONS_VIEW)
     )
-    totals = tx.groupBy(F.col("customer").alias("payer"), F.col("account").alias("charged")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        metrics.exact_total().alias("total_spent"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    totals = sum_exactly(
+        tx,
+        [F.col("customer").alias("payer"), F.col("account").alias("charged")],
+        also={
+            "transactions": (F.count(F.lit(1)), F.sum),
+            "first_ts": (F.min("ts"), F.min),
+            "last_ts": (F.max("ts"), F.max),
+        },
     )
     known = customers.select(F.col("customer").alias("name"))
     pairs = accounts.distinct().join(known, F.col("customer").eqNullSafe(F.col("name")), "left_semi")
