@@ -38,9 +38,11 @@ class Ledger:
         """A name that no other step has."""
         return f"step-{uuid.uuid4().hex}"
 
-    def write(self, step: str, name: str, rows: DataFrame) -> None:
-        """Add rows to a table; they count once the step is finished."""
-        rows.write.parquet(f"{self.root}/{name}/step={step}")
+    def write(self, step: str, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as stored; they count once the step is finished."""
+        path = f"{self.root}/{name}/step={step}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def finish(self, step: str, entries: DataFrame) -> None:
         """Enter a step, which makes its rows count. The entries must be few, as they are written as one file."""

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from paylens.plans import batch, history, lines, loads, payments
+from paylens.plans import batch, history, lines, loads, payments, refresh
 from paylens.streaming import queries as stream
 from tests.oracle import assert_same
 
@@ -50,6 +50,7 @@ CASES = [
     (batch.batch_accounts, batch.BATCH_ACCOUNTS_SQL),
     (loads.load_exports_job, loads.LOAD_REPORTS_SQL),
     (history.payment_history_job, history.PAYMENT_HISTORY_SQL),
+    (refresh.refresh_metrics_job, refresh.METRIC_CHANGES_SQL),
     (stream.read_topic_messages, stream.READ_TOPIC_MESSAGES_SQL),
     (stream.stream_transaction_ids, stream.STREAM_TRANSACTION_IDS_SQL),
     (stream.stream_job, stream.STREAM_JOB_SQL),
