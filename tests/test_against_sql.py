@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from paylens.plans import batch, history, lines, loads, payments, refresh
+from paylens.plans import batch, history, lines, loads, payments, refresh, repair
 from paylens.streaming import queries as stream
 from tests.oracle import assert_same
 
@@ -51,6 +51,7 @@ CASES = [
     (loads.load_exports_job, loads.LOAD_REPORTS_SQL),
     (history.payment_history_job, history.PAYMENT_HISTORY_SQL),
     (refresh.refresh_metrics_job, refresh.METRIC_CHANGES_SQL),
+    (repair.repair_quarantine_job, repair.REPAIR_REPORT_SQL),
     (stream.read_topic_messages, stream.READ_TOPIC_MESSAGES_SQL),
     (stream.stream_transaction_ids, stream.STREAM_TRANSACTION_IDS_SQL),
     (stream.stream_job, stream.STREAM_JOB_SQL),
