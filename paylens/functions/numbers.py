@@ -18,7 +18,9 @@ def finite_or_null(col: Column | str) -> Column:
 def parse_decimal(col: Column | str) -> Column:
     """Text to double after trimming spaces; null unless a plain finite decimal number."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    return finite_or_null(F.when(c.rlike(_DECIMAL_PATTERN), c.try_cast("double")))
+    number = c.try_cast("double")
+    # The pattern leaves out NaN, so only numbers too large for a double remain to be told apart.
+    return F.when(c.rlike(_DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def parse_account(col: Column | str) -> Column:

@@ -3,9 +3,9 @@
 Lines are parsed once. Blank lines and header copies are dropped, invalid
 lines are set aside with their origin (or fail the job), and valid lines
 become typed, categorised transactions numbered 1..N in time order. The
-numbered table is checkpointed, so the seven metrics, the customer and
-account tables and the SQL views all read one materialised copy instead of
-re-parsing the input for every output.
+transactions are stored by column, so the seven metrics, the customer and
+account tables and the SQL views each read their own columns of one copy
+instead of re-parsing the input for every output.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from paylens.operators.lines import parse_lines, quarantine_lines, to_typed_reco
 from paylens.operators.numbering import number_rows
 from paylens.operators.totals import sum_exactly
 from paylens.plans.lines import BATCH_TRANSACTIONS_SQL as _TX
-from paylens.session import checkpoint_root, scratch_folder
+from paylens.session import scratch_folder
 from paylens.sources.avro import write_avro
 from paylens.sources.console import preview as show_preview
-from paylens.sources.tables import read_lines
+from paylens.sources.tables import read_lines, stored_by_column
 
 # Output folder of each batch metric under the job's output folder.
 METRIC_FOLDERS = {
@@ -131,15 +131,14 @@ def run_batch(
         message = F.concat(F.lit("invalid line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
         parsed = parsed.where(F.assert_true(F.col("valid"), message).isNull())
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    # What outlives the parsed lines is checkpointed: computed once, whoever reads it, and held by no executor.
-    checkpoint_root(spark)
+    # What outlives the parsed lines is stored: computed once, whoever reads it, and held by no executor.
     try:
-        quarantine = quarantine_lines(parsed).checkpoint()
+        quarantine = stored_by_column(quarantine_lines(parsed), "invalid-lines")
         if on_error == "quarantine":
             write_avro(quarantine, f"{out}/{QUARANTINE_FOLDER}")
         tx = batch_transactions(parsed, with_ids=with_ids)
         if not with_ids:
-            tx = tx.checkpoint()
+            tx = stored_by_column(tx, "transactions")
     finally:
         parsed.unpersist()
     customers = dimensions.customers(tx)
@@ -155,7 +154,7 @@ def run_batch(
 
     results: dict[str, DataFrame] = {}
     for name in metric_names:
-        results[name] = _metric(name, tx, customers).checkpoint()
+        results[name] = stored_by_column(_metric(name, tx, customers), "metric")
         write_avro(results[name], f"{out}/{METRIC_FOLDERS[name]}")
         if preview:
             show_preview(results[name], PREVIEW_ROWS)

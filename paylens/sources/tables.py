@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens import schema
+from paylens.session import scratch_folder
 
 
 def _table_path(tables_dir: str, name: str) -> str:
@@ -15,6 +16,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def stored_by_column(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` computed once, written to shared storage as Parquet and read back.
+
+    Whoever reads the result loads only the columns and row groups it needs,
+    and a lost executor loses none of it.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed landing table of card payments."""
     return spark.read.schema(schema.PAYMENTS).parquet(_table_path(tables_dir, "payments"))
