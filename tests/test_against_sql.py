@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from paylens.plans import batch, history, lines, loads, payments, refresh, repair
+from paylens.plans import batch, gaps, history, lines, loads, payments, refresh, repair
 from paylens.streaming import queries as stream
 from tests.oracle import assert_same
 
@@ -48,6 +48,7 @@ CASES = [
     (batch.batch_card_spend_by_city, batch.BATCH_CARD_SPEND_BY_CITY_SQL),
     (batch.batch_customers, batch.BATCH_CUSTOMERS_SQL),
     (batch.batch_accounts, batch.BATCH_ACCOUNTS_SQL),
+    (gaps.category_gaps, gaps.CATEGORY_GAPS_SQL),
     (loads.load_exports_job, loads.LOAD_REPORTS_SQL),
     (history.payment_history_job, history.PAYMENT_HISTORY_SQL),
     (refresh.refresh_metrics_job, refresh.METRIC_CHANGES_SQL),
