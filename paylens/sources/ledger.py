@@ -45,8 +45,11 @@ class Ledger:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def finish(self, step: str, entries: DataFrame) -> None:
-        """Enter a step, which makes its rows count. The entries must be few, as they are written as one file."""
-        entries.coalesce(1).write.parquet(f"{self.root}/ledger/step={step}")
+        """Enter a step, which makes its rows count. The entries must be few, as they are written as one file.
+
+        Only finished entries come together in one task; whatever they are computed from stays spread over many.
+        """
+        entries.repartition(1).write.parquet(f"{self.root}/ledger/step={step}")
 
     def _read(self, name: str, ddl: str) -> DataFrame:
         path, full = f"{self.root}/{name}", f"{ddl}, step string"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from paylens import schema
 from paylens.plans import history, loads
@@ -64,6 +66,14 @@ def test_a_stop_loads_no_file_twice_and_loses_none(spark, scratch, monkeypatch,
     assert loads.loaded_transactions(spark, scratch).count() == 17
 
 
+def test_entries_are_computed_in_many_tasks_and_written_as_one_file(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long")
+    ledger = Ledger(spark, scratch, "task long")
+    ledger.finish("step-1", spark.range(0, 8, 1, 4).select(task("id").alias("task")))
+    assert sorted(row.task for row in ledger.entries().collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert len(ledger.entries().inputFiles()) == 1
+
+
 def test_files_are_loaded_from_a_stream_that_restarts(spark, scratch):
     for names in (["b.csv"], ["a.csv", "d.csv"], ["c.csv"]):
         lines_of(spark, *names).coalesce(1).write.mode("append").parquet(f"{scratch}/arriving")
